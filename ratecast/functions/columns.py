@@ -64,7 +64,7 @@ def comma_tokens(c: Column) -> Column:
 
 def account_age(c: Column, as_of: str = AS_OF_DATE) -> Column:
     """Years from the date in the first ten characters to the as-of date."""
-    day = F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     return F.datediff(F.to_date(F.lit(as_of)), day).cast("double") / F.lit(DAYS_PER_YEAR)
 
 

@@ -144,7 +144,8 @@ def _assemble(ratings: DataFrame, requests: DataFrame, gate: DataFrame | None, v
 
 
 def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: str = "corated",
-                    k: int = 7, min_corated: int | None = None, on_low_support: str = "reject") -> DataFrame:
+                    k: int = 7, min_corated: int | None = None, on_low_support: str = "reject",
+                    pairs: DataFrame | None = None) -> DataFrame:
     """Item-CF prediction and route for every request.
 
     ``similarity_kind``: ``corated`` (Pearson on co-rater means, default
@@ -152,7 +153,8 @@ def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: st
     support 1) or ``prefix`` (every running weight after each co-rater is a
     candidate, default support 10).  ``on_low_support``: ``reject`` (one weak
     neighbour sends the request to the midpoint) or ``skip`` (weak
-    neighbours are left out).
+    neighbours are left out).  ``pairs`` may pass a precomputed canonical
+    similarity table of the same kind.
 
     Output: (user_id, business_id, prediction, route, min_corated_seen).
     """
@@ -168,7 +170,9 @@ def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: st
         top = top_neighbors(pairs_w, k, tie_cols=("neighbor_id", "step"))
         value = weighted_rating(top)
         return _assemble(ratings, requests, gate, value, min_corated, skip_mode=False)
-    if similarity_kind == "corated":
+    if pairs is not None:
+        pass
+    elif similarity_kind == "corated":
         pairs = similarity.corated_pearson(ratings)
     elif similarity_kind == "all_ratings":
         pairs = similarity.all_ratings_pearson(ratings)

@@ -22,10 +22,15 @@ class Tables:
     folder: str
     fmt: str = "parquet"
 
-    def _path(self, name: str) -> str:
-        ext = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}[self.fmt]
+    def _path(self, name: str, fmt: str | None = None) -> str:
+        ext = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}[fmt or self.fmt]
         return f"{self.folder.rstrip('/')}/{name}{ext}"
 
+    @property
+    def records_fmt(self) -> str:
+        """Records come as JSON Lines next to CSV exports, else in the folder's format."""
+        return "json" if self.fmt == "csv" else self.fmt
+
     # Raw inputs.
     def ratings_raw(self) -> DataFrame:
         return readers.read_rating_export(self.spark, self._path("ratings_train"), self.fmt)
@@ -37,16 +42,16 @@ class Tables:
         return readers.read_pair_export(self.spark, self._path("ratings_holdout"), self.fmt)
 
     def business(self) -> DataFrame:
-        return readers.read_business(self.spark, self._path("business"), self.fmt)
+        return readers.read_business(self.spark, self._path("business", self.records_fmt), self.records_fmt)
 
     def users(self) -> DataFrame:
-        return readers.read_users(self.spark, self._path("users"), self.fmt)
+        return readers.read_users(self.spark, self._path("users", self.records_fmt), self.records_fmt)
 
     def checkins(self) -> DataFrame:
-        return readers.read_checkins(self.spark, self._path("checkins"), self.fmt)
+        return readers.read_checkins(self.spark, self._path("checkins", self.records_fmt), self.records_fmt)
 
     def reviews(self) -> DataFrame:
-        return readers.read_reviews(self.spark, self._path("reviews"), self.fmt)
+        return readers.read_reviews(self.spark, self._path("reviews", self.records_fmt), self.records_fmt)
 
     # Cleaned views.
     def ratings(self) -> DataFrame:

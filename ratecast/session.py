@@ -9,7 +9,6 @@ laptop or a test run works without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -80,15 +80,6 @@ def stable_dir(spark: SparkSession, kind: str, key: str) -> str:
     return f"{work_root(spark)}/{kind}/{key}"
 
 
-def local_path(uri: str) -> str | None:
-    """Filesystem path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("//", "/", 1) if uri.startswith("file://") else uri[5:]
-    if "://" in uri:
-        return None
-    return uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder exists, on any Hadoop filesystem."""
     jvm = spark.sparkContext._jvm
@@ -112,7 +103,3 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
 def read_text(spark: SparkSession, uri: str) -> str:
     """Read a small text file written by :func:`write_text`."""
     return "\n".join(r.value for r in spark.read.text(uri).collect())
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
