@@ -43,7 +43,7 @@ class TreeSettings:
     trees: int = 600
     depth: int = 5
     seed: int = 100
-    step_size: float = 0.1
+    step_size: float = 0.05
     chunk_trees: int = 100
     min_gain: float = 0.0
 
@@ -61,10 +61,10 @@ def fingerprint(df: DataFrame) -> str:
 def write_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     """Write a table to a fresh attempt folder under ``base`` unless one is ready.
 
-    A ``.ready`` marker, written after the table, names the finished
+    A ``ready.txt`` marker, written after the table, names the finished
     attempt; an interrupted attempt is never read and never overwritten.
     """
-    marker = base + "/.ready"
+    marker = base + "/ready.txt"
     if path_exists(spark, marker):
         return read_text(spark, marker).strip()
     path = f"{base}/attempt-{uuid.uuid4().hex[:12]}"

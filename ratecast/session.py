@@ -9,6 +9,7 @@ laptop or a test run works without configuration.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -42,9 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the
-    SparkContext).  A local-mode session without one gets a new temporary
-    folder; a cluster session without one is an error, because a folder on
-    one machine is not visible to the executors.
+    SparkContext).  A local-mode session without one uses a fixed folder in
+    the system's temporary directory, so that saved models and stream
+    progress survive a restart on the same machine; a cluster session
+    without one is an error, because a folder on one machine is not visible
+    to the executors.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -55,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return sc._jsc.sc().getCheckpointDir().get()
     if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="ratecast-ckpt-")
+        local = os.path.join(tempfile.gettempdir(), "ratecast-checkpoints")
         sc.setCheckpointDir(local)
         return sc._jsc.sc().getCheckpointDir().get()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -102,4 +105,11 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
 
 def read_text(spark: SparkSession, uri: str) -> str:
     """Read a small text file written by :func:`write_text`."""
-    return "\n".join(r.value for r in spark.read.text(uri).collect())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
