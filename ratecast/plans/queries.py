@@ -449,7 +449,7 @@ def model_tuning(spark, data_dir, grid=((20, 3, 0.0), (20, 5, 0.0), (40, 5, 0.0)
     return scores
 
 
-def feature_trials(spark, data_dir, parallelism: int = 4):
+def feature_trials(spark, data_dir, parallelism: int = 9):
     """Hold-out RMSE of the 600-tree model on each of the nine feature sets."""
     t = _t(spark, data_dir)
     sets = list(features.FEATURE_SETS)
