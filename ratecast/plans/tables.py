@@ -8,7 +8,7 @@ derives the cleaned views every analysis starts from.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ class Tables:
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
+    _cache: dict = field(default_factory=dict, init=False, repr=False)
 
     def _path(self, name: str, fmt: str | None = None) -> str:
         ext = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}[fmt or self.fmt]
@@ -55,12 +56,28 @@ class Tables:
 
     # Cleaned views.
     def ratings(self) -> DataFrame:
-        """Valid training ratings, one per trimmed pair."""
-        return rr.clean_ratings(self.ratings_raw())
+        """Valid training ratings, one per trimmed pair.
+
+        The cleaned ratings feed many steps of one analysis (means,
+        candidates, similarity), so they are written once per version of the
+        raw export and read back: the raw scan and the de-duplicating shuffle
+        run once, not once per use.
+        """
+        return self._stored("ratings", "ratings_train", lambda: rr.clean_ratings(self.ratings_raw()))
 
     def requests(self) -> DataFrame:
-        """Distinct trimmed hold-out requests (stars never read)."""
-        return rr.requests(self.pairs_raw())
+        """Distinct trimmed hold-out requests (stars never read), stored like :meth:`ratings`."""
+        return self._stored("requests", "ratings_holdout", lambda: rr.requests(self.pairs_raw()))
+
+    def _stored(self, name: str, source: str, build) -> DataFrame:
+        if name not in self._cache:
+            from ratecast.operators.model import write_once
+            from ratecast.session import input_signature, stable_dir
+
+            key = input_signature(self.spark, self._path(source))
+            path = write_once(self.spark, build(), stable_dir(self.spark, "tables", f"{name}-{key}"))
+            self._cache[name] = self.spark.read.parquet(path)
+        return self._cache[name]
 
     def truth_rows(self) -> DataFrame:
         """Valid hold-out rows with their true stars, repeats kept."""

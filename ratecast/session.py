@@ -91,6 +91,26 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return path.getFileSystem(conf).exists(path)
 
 
+def input_signature(spark: SparkSession, uri: str) -> str:
+    """A short hash of the names, sizes and modification times of the files under a path.
+
+    Cheap (file-system metadata only); it changes whenever the input does,
+    so tables derived from an input can be stored under it and reused.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(conf)
+    entries = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small text file (a manifest) on any Hadoop filesystem."""
     jvm = spark.sparkContext._jvm
