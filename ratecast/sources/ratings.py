@@ -28,15 +28,22 @@ def _usable_ids() -> F.Column:
     return is_id(u) & is_id(b) & ~is_header(u, b)
 
 
-def valid_rating_rows(raw: DataFrame) -> DataFrame:
-    """Every valid row, repeats kept: (user_id, business_id, stars double)."""
+def valid_rating_rows(raw: DataFrame, truncate: bool = False) -> DataFrame:
+    """Every valid row, repeats kept: (user_id, business_id, stars double).
+
+    ``truncate=True`` keeps only the whole-star digit of a valid value
+    ('4.5' gives 4.0), the way some exports were read; by default stars are
+    parsed in full.
+    """
     rows = _trimmed_ids(raw).withColumn("stars", parse_stars(F.col("stars_text")))
+    if truncate:
+        rows = rows.withColumn("stars", F.floor(F.col("stars")).cast("double"))
     return rows.where(_usable_ids() & F.col("stars").isNotNull()).select(*KEYS, "stars")
 
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
+def clean_ratings(raw: DataFrame, truncate: bool = False) -> DataFrame:
     """Typed ratings, one row per trimmed pair (the largest valid value)."""
-    return valid_rating_rows(raw).groupBy(*KEYS).agg(F.max("stars").alias("stars"))
+    return valid_rating_rows(raw, truncate).groupBy(*KEYS).agg(F.max("stars").alias("stars"))
 
 
 def quarantine_ratings(raw: DataFrame) -> DataFrame:

@@ -43,3 +43,8 @@ def test_duplicates_report(spark):
     d = {(r["user_id"], r["business_id"]): (r["copies"], r["distinct_stars"])
          for r in rr.duplicate_ratings(_raw(spark)).collect()}
     assert d == {("u1", "b1"): (2, 1)}
+
+
+def test_truncated_parse_keeps_whole_stars(spark):
+    got = {(r["user_id"], r["business_id"]): r["stars"] for r in rr.clean_ratings(_raw(spark), truncate=True).collect()}
+    assert got[("u3", "b2")] == 4.0 and got[("u1", "b1")] == 4.0
