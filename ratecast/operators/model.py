@@ -83,6 +83,19 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_for_training(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give a small training table at least one partition per core.
+
+    Each tree level aggregates per partition; a table read back as one or two
+    files would otherwise run every level in one task.  Large tables already
+    have many partitions and are left as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class BoostedTrees:
     """A fitted chunked booster: the sum of GBT chunk models."""
 
@@ -124,7 +137,7 @@ def fit_boosted_trees(spark: SparkSession, train: DataFrame, features: list[str]
         return BoostedTrees.load(spark, path)
     vec = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(table)
            .select("_features", F.col(label).cast("double").alias("_label")))
-    current = vec.withColumn("_offset", F.lit(0.0))
+    current = spread_for_training(spark, vec).withColumn("_offset", F.lit(0.0))
     n_chunks = max(1, -(-settings.trees // settings.chunk_trees))
     chunks = []
     for c in range(n_chunks):
@@ -185,6 +198,7 @@ def tune(spark: SparkSession, train: DataFrame, features: list[str], grid: list[
     table = persist_table(spark, fold_column(train.select(*KEYS, *features, label), folds), f"tune-{name}")
     data = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(table)
             .select("_features", F.col(label).cast("double").alias("_label"), "_fold"))
+    data = spread_for_training(spark, data)
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", seed=seed, lossType="squared",
                        checkpointInterval=10)
     maps = []
