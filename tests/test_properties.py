@@ -76,3 +76,20 @@ def test_approximations_within_bounds(spark, sf001):
     quant = {(r["kind"], r["q"]): r["value"] for r in q.approx_history_quantiles(spark, sf001).collect()}
     top = q.user_means(spark, sf001).agg(F.max("n")).first()[0]
     assert quant[("user", 1.0)] == top
+
+
+def test_quarantine_and_valid_rows_are_all_rows(spark, sf001):
+    from ratecast.plans.tables import Tables
+    from ratecast.sources import ratings as rr
+
+    t = Tables(spark, sf001)
+    raw = t.ratings_raw()
+    assert q.quarantine_training_ratings(spark, sf001).count() + rr.valid_rating_rows(raw).count() == raw.count()
+
+
+def test_coverage_report_laws(spark, sf001):
+    r = q.holdout_coverage_report(spark, sf001).first()
+    assert r["cold_user_rows"] + r["cold_business_rows"] <= r["rows"]
+    assert r["distinct_pairs"] <= r["rows"]
+    j = q.join_coverage_report(spark, sf001).first()
+    assert max(j["with_business"], j["with_user"], j["with_checkin"]) <= j["ratings"]
