@@ -1,4 +1,4 @@
-"""Compare a Spark result with the reference SQL run by DuckDB on the same tables."""
+"""Compare a Spark result with its expected-result SQL run by DuckDB on the same tables."""
 
 import math
 from pathlib import Path
@@ -9,7 +9,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "ratecast" / "plans" / "sql"
 TABLES = ["ratings_train", "ratings_holdout", "business", "users", "checkins", "reviews"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -34,7 +34,7 @@ def _key(row):
 
 
 def assert_same(spark_df, data_dir: str, name: str, tol: float = 1e-6):
-    cols, expected = run_sql(data_dir, reference_sql(name))
+    cols, expected = run_sql(data_dir, expected_sql(name))
     got_rows = [tuple(_norm(r[c]) for c in spark_df.columns) for r in spark_df.collect()]
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     exp_rows = [tuple(_norm(v) for v in r) for r in expected]
