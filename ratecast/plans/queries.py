@@ -529,3 +529,15 @@ def tree_prediction_file(spark, data_dir):
     """Run the tree-model job on the folder's hold-out pairs; the written file, read back."""
     from ratecast.plans import jobs
     return jobs.run_and_read(spark, "trees", data_dir)
+
+
+def hybrid_rmse_by_route(spark, data_dir):
+    """Hybrid hold-out error split by the request's CF route.
+
+    Shows where the CF share of the blend helps (neighbour routes) and where
+    CF only contributes a fallback mean.
+    """
+    t = _t(spark, data_dir)
+    routes = cf.predict_item_cf(t.ratings(), t.requests()).select(*KEYS, "route")
+    hybrid = _hybrid(spark, data_dir).join(routes, KEYS)
+    return evaluate.rmse_by_route(evaluate.scored_rows(t.truth_rows(), hybrid))
