@@ -8,9 +8,11 @@ bytes of one shard.  Shards thus hold documents that are alike in the chosen
 dimensions.
 
 The quantiles are found from histograms: one aggregation places the split in
-one of ``BINS`` slices of the dimension, and a second one cuts this slice by a
-hash of the document, so that a value that many documents share can be split
-too.  Only these tree nodes, never documents, reach the driver.
+one of ``SLICES`` slices of the dimension, and a second one cuts this slice
+between long and short documents and by a hash of them.  A value that many
+documents share can so be split too, and since the short ones come last, the
+bytes on both sides match to within a short document.  Only these tree nodes,
+never documents, reach the driver.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 
 from ratecast.llm.storage import stored
 
-BINS = 4096
+SLICES = 16
+#: Parts of a slice: 32 classes of size times 128 hash values.
+PARTS = 32 * 128
 
 
 @dataclass(frozen=True)
 class Split:
-    """Documents of ``node`` go to the lower side if their slice is below ``slice``, or in it with a hash below ``mark``."""
+    """Documents of ``node`` go to the lower side if their slice is below ``slice``, or in it with an order below ``mark``."""
 
     node: int
     lower: int           # shards on the lower side
@@ -38,11 +42,11 @@ class Split:
     mark: int = 0
 
     def slice_of(self) -> Column:
-        return F.least(F.floor((F.col(self.dimension) - self.low) / self.width), F.lit(BINS - 1)).cast("int")
+        return F.least(F.floor((F.col(self.dimension) - self.low) / self.width), F.lit(SLICES - 1)).cast("int")
 
     def is_lower(self) -> Column:
         at = self.slice_of()
-        return (at < self.slice) | ((at == self.slice) & (F.col("hash") < self.mark))
+        return (at < self.slice) | ((at == self.slice) & (F.col("order") < self.mark))
 
 
 def crossing(rows: DataFrame, at: Column, aims: dict[int, float]) -> dict[int, tuple[int, float, float]]:
@@ -66,8 +70,8 @@ def by_node(nodes: dict[int, Column], otherwise: Column) -> Column:
 def shard_by_tree(spark: SparkSession, rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     """The rows with their ``shard``, an int from 0 to ``shards`` - 1.
 
-    ``rows`` has ``size`` in bytes, ``hash`` (a long from 0 to ``BINS`` - 1)
-    and the numeric dimensions without nulls.  A node is named by its first
+    ``rows`` has ``size`` in bytes, ``order`` (an int below ``PARTS``, long
+    documents first) and the numeric dimensions without nulls.  A node is named by its first
     shard.
     """
     whole = rows.agg(*[F.min(d).alias(f"a{k}") for k, d in enumerate(dimensions)],
@@ -82,7 +86,7 @@ def shard_by_tree(spark: SparkSession, rows: DataFrame, dimensions: list[str], s
             if (n := held[r["node"]]) > 1:
                 k = max(range(len(dimensions)), key=lambda k: (r[f"b{k}"] - r[f"a{k}"]) / spread[dimensions[k]])
                 low, high = float(r[f"a{k}"]), float(r[f"b{k}"])
-                splits[r["node"]] = Split(r["node"], n // 2, dimensions[k], low, max((high - low) / BINS, 1e-12))
+                splits[r["node"]] = Split(r["node"], n // 2, dimensions[k], low, max((high - low) / SLICES, 1e-12))
                 aims[r["node"]] = r["bytes"] * (n // 2) / n
         if not splits:
             break
@@ -90,7 +94,7 @@ def shard_by_tree(spark: SparkSession, rows: DataFrame, dimensions: list[str], s
         splits = {k: Split(k, s.lower, s.dimension, s.low, s.width, slices[k][0]) for k, s in splits.items()}
         inside = placed.filter(by_node({k: s.slice_of() == s.slice for k, s in splits.items()}, F.lit(False)))
         rest = {k: aims[k] - slices[k][1] for k in splits}
-        marks = crossing(inside, F.col("hash"), rest)
+        marks = crossing(inside, F.col("order"), rest)
         # The documents in which the aim falls go to the side that this brings closer to it.
         splits = {k: Split(k, s.lower, s.dimension, s.low, s.width, s.slice, at + (upto - rest[k] < rest[k] - before))
                   for k, s in splits.items() for at, before, upto in [marks[k]]}
@@ -117,11 +121,12 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 24, id_c
         F.col(id_col).alias("id"), (F.octet_length(text) + row_bytes).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), code(source_col).alias("source"), code(lang_col).alias("lang"),
     ).select("*", F.coalesce(F.col("id").cast("double"), F.lit(0.0)).alias("place"), F.log2("size").alias("length"),
-             F.pmod(F.xxhash64("id", "text_crc32"), F.lit(BINS)).cast("int").alias("hash")), "document-metadata")
+             F.pmod(F.xxhash64("id", "text_crc32"), F.lit(PARTS)).cast("int").alias("hash"))
+        .withColumn("order", (F.greatest(F.lit(0), 31 - F.floor("length")) * 128 + F.col("hash") % 128).cast("int")), "document-metadata")
     placed = shard_by_tree(spark, rows, ["length", "source", "lang", "place"], shards)
     # Slots are counted within slices of a shard first, so that no task numbers a whole shard.
-    slices = max(8, min(BINS, placed.count() // 1_000_000))
-    placed = placed.withColumn("slice", (F.col("hash") * slices / BINS).cast("int"))
+    slices = max(8, min(PARTS, placed.count() // 1_000_000))
+    placed = placed.withColumn("slice", (F.col("hash") * slices / PARTS).cast("int"))
     start = (placed.groupBy("shard", "slice").agg(F.count("*").alias("n")).withColumn(
         "start", F.sum("n").over(Window.partitionBy("shard").orderBy("slice")) - F.col("n")).drop("n"))
     within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("hash", "id", "text_crc32"))

@@ -29,6 +29,9 @@ https://ads-tracker.test/click?id=9  http://track.ads-server.test/pixel  https:/
 https://spam-links.test/seo  https://linkfarm-seo.test/links  http://spamfarm.test/page/1
 https://poker-win-cash.test/jackpot  https://payday-loans-fast.test/apply  http://replica-watches-cheap.test/shop
 https://porn-tube.test/watch/88  https://sex-chat-free.test/room  https://win-iphone-prize.test/claim
+https://www.casino-slots.test/en/12  https://m.sport-bets.test/de/804?page=2  http://blog.free-bets-club.test/fr/7.html
+https://m.adult-videos.test/es/33  http://www.diet-pills.test/en/561/  https://blog.spam-offers.test/de/19#top
+https://www.win-casino.test/fr/230  https://ads-click.test/en/48  http://link-farm.test/es/902  http://xxx-cams.test/en/3
 """.split()
 WANTED = """
 https://www.daily-news.test/en/2021/03/story  https://blog.gardening.test/de/roses  http://library.city.test/catalog/12
