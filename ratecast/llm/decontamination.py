@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm.storage import stored
+from ratecast.llm.storage import limit_batches, stored
 
 #: Bytes of lower-cased words: digits, a-z and everything beyond ASCII; the rest separates words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -135,6 +135,7 @@ def find_benchmark(spark: SparkSession, docs: DataFrame, items: DataFrame, text_
     benchmark has no words.  At most ``block_windows`` windows are held by a
     task at a time; further blocks are searched after it in the same pass.
     """
+    limit_batches(spark)
     cut = benchmark_windows(spark, items, item_id, item_text, window)
     blocks = max(1, -(-cut.count() // block_windows))
     result = docs.withColumn(out, F.lit(None).cast(f"struct<{HITS}>"))

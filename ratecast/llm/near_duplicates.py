@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.llm.components import connected_components
-from ratecast.llm.storage import stored
+from ratecast.llm.storage import limit_batches, stored
 
 SEED = 42
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -165,6 +165,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     like any others.  Rows whose id is null get their fingerprint and a null
     component.
     """
+    limit_batches(spark)
     prints = stored(spark, docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")),
                     "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min("id").alias("node"))

@@ -16,3 +16,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> None:
+    """Send texts to Python in batches of a few megabytes for the rest of the session.
+
+    A batch is held several times over (by the JVM, by Arrow, as Python
+    objects), next to the memory of the executor's other tasks.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key)) > most_bytes:
+        spark.conf.set(key, most_bytes)

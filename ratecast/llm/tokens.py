@@ -12,21 +12,81 @@ and join them per document, which is far faster than encoding whole texts.
 
 from __future__ import annotations
 
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecast.llm.storage import stored
+from ratecast.llm.storage import limit_batches, stored
 from ratecast.session import fresh_dir
 
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "10000", "orc.stripe.size": str(64 << 20)}
 
+#: Characters that end words and are tokens of their own.
+PUNCTUATION = ".,!?;:%*#$&|"
+
+
+class Letters(dict):
+    """What a tokenizer's normalising and byte-level splitting make of a single letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(letter)
+        self[letter] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return self[letter]
+
+
+class WordIds(dict):
+    """Token ids of words as little-endian bytes, filled as words are met.
+
+    Most words are letters with or without punctuation after them.  If the
+    tokenizer treats letters one by one, keeps runs of them whole and cuts
+    punctuation off, as probed once, its model alone encodes such a run,
+    without the much slower normalising and splitting of the text around it.
+    """
+
+    def __init__(self, tokenizer_json: str, most: int = 300_000):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.model, self.shape = self.tokenizer.model, Letters(self.tokenizer)
+        probe = ["the", "Words", "zebra", "qxvkj", "Straße", "élève", "señor", "слово"]
+        self.plain = bool(self.tokenizer.normalizer and self.tokenizer.pre_tokenizer) and all(
+            self.whole(w + end) == self.letters(w) + (self.whole(end) if end else b"")
+            for w in probe for end in ("", ".", ",", "!!", "%%%"))
+
+    def whole(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def letters(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize("".join(map(self.shape.__getitem__, word)))]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        text = word.decode("utf-8")
+        core = text.rstrip(PUNCTUATION)
+        if not self.plain or not core.isalpha() or not unicodedata.is_normalized("NFC", core):
+            ids = self.whole(text)
+        elif core == text:
+            ids = self.letters(text)
+        else:
+            ids = self[core.encode()] + self[text[len(core):].encode()]
+        self[word] = ids
+        return ids
+
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_json: str, end_id: int) -> Column:
     """Ids of the whole text and ``end_id``; null and empty texts have the latter only.
@@ -37,23 +97,14 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_json: str, end_id: in
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_str(shared.value), {}
-        end = np.array([end_id], dtype="<i4").tobytes()
+        ids_of, end = WordIds(shared.value), np.array([end_id], dtype="<i4").tobytes()
         for texts in batches:
-            out, values = [], iter(texts)
-            while group := [(t.as_py() or "").encode("utf-8", "replace").split() for t in islice(values, 64)]:
-                if len(known) > 400_000:
-                    known.clear()
-                new = list(set().union(*group) - known.keys())
-                for word, got in zip(new, tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)):
-                    known[word] = np.array(got.ids, dtype="<i4").tobytes()
-                out += [b"".join([*map(known.__getitem__, words), end]) for words in group]
+            out = [b"".join([*map(ids_of.__getitem__, (t.as_py() or b"").split()), end])
+                   for t in texts]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in out)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), dtype="<i4")))
 
-    return encode(text)
+    return encode(text.cast("binary"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -62,6 +113,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: str, id_c
 
     Null ids come first; repeated ids stay next to each other.
     """
+    limit_batches(spark)
     path = fresh_dir(spark, "tokens")
     ordered = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))

@@ -36,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.llm.storage import limit_batches
+
 LETTERS = 4            # letters in a subsequence
 SPAN = 6               # longest stretch of a word that a subsequence covers
 DECAY = 0.8            # discount for each letter of that stretch
@@ -310,6 +312,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Probability that a text is toxic, from its whole length; null and empty texts score like a clean word."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -318,8 +321,8 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
         for texts in batches:
             found, values = [], iter(texts)
             # A few texts at a time, so that the words held at once stay few.
-            while group := [words_of(t.as_py()) for t in islice(values, 64)]:
-                if len(known) > 400_000:
+            while group := [words_of(t.as_py()) for t in islice(values, 16)]:
+                if len(known) > 150_000:
                     known.clear()
                 new = sorted(set().union(*group) - known.keys())
                 if new:
