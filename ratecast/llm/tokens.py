@@ -16,6 +16,7 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,10 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
+            # Short words come back most often.
+            short = {w: ids for w, ids in self.items() if len(w) < 8}
             self.clear()
+            self.update(short if len(short) < self.most // 2 else {})
         text = word.decode("utf-8")
         core = text.rstrip(PUNCTUATION)
         if not self.plain or not core.isalpha() or not unicodedata.is_normalized("NFC", core):
@@ -88,6 +92,12 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The ids that a Python worker knows; it keeps them from task to task."""
+    return WordIds(tokenizer_json)
+
+
 def token_ids(spark: SparkSession, text: Column, tokenizer_json: str, end_id: int) -> Column:
     """Ids of the whole text and ``end_id``; null and empty texts have the latter only.
 
@@ -97,7 +107,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_json: str, end_id: in
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, end = WordIds(shared.value), np.array([end_id], dtype="<i4").tobytes()
+        ids_of, end = word_ids(shared.value), np.array([end_id], dtype="<i4").tobytes()
         for texts in batches:
             out = [b"".join([*map(ids_of.__getitem__, (t.as_py() or b"").split()), end])
                    for t in texts]
