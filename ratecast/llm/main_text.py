@@ -3,10 +3,10 @@
 The page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a ratio of text to tags; menus and footers, made of
 many short links, have a low one, paragraphs a high one.  The ratios are
-smoothed with a Gaussian over neighbouring lines, so that a short line among
-paragraphs stands with them.  Lines of one section form a cluster, and the
-clusters that reach a share of the page's highest smoothed ratio are the main
-text.  Text in elements that never hold it (scripts, forms, navigation,
+smoothed with a Gaussian over neighbouring lines of the same section, so that
+one long line does not speak for a menu.  The lines of a section form a
+cluster, and the clusters that reach a share of the page's highest smoothed
+ratio are the main text, short lines included.  Text in elements that never hold it (scripts, forms, navigation,
 adverts, comments of readers) counts as tags without text.
 """
 
@@ -107,14 +107,15 @@ def main_text(html: str | None, spread: float = 2.0, share: float = 0.2) -> str:
     parser.end_line()
     if not any(text for text, _, _ in parser.lines):
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in parser.lines])
     reach = int(3 * spread)
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
-    smooth = np.convolve(ratio, bell / bell.sum())[reach:reach + len(ratio)]
-    best: dict[int, float] = {}
-    for (text, _, section), value in zip(parser.lines, smooth):
-        if text:
-            best[section] = max(best.get(section, 0.0), value)
+    sections: dict[int, list[float]] = {}
+    for text, tags, section in parser.lines:
+        sections.setdefault(section, []).append(len(text) / max(1, tags))
+    best = {}
+    for section, ratio in sections.items():
+        weight = np.convolve(np.ones(len(ratio)), bell)[reach:reach + len(ratio)]
+        best[section] = (np.convolve(ratio, bell)[reach:reach + len(ratio)] / weight).max()
     enough = share * max(best.values())
     return "\n".join(text for text, _, section in parser.lines if text and best[section] >= enough)
 

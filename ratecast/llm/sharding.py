@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from ratecast.llm.storage import stored
 
 SLICES = 16
-#: Parts of a slice: 32 classes of size times 128 hash values.
-PARTS = 32 * 128
+#: Parts of a slice: 32 classes of size times so many hash values.
+HASHES = 2048
+PARTS = 32 * HASHES
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 24, id_c
         F.crc32(text.cast("binary")).alias("text_crc32"), code(source_col).alias("source"), code(lang_col).alias("lang"),
     ).select("*", F.coalesce(F.col("id").cast("double"), F.lit(0.0)).alias("place"), F.log2("size").alias("length"),
              F.pmod(F.xxhash64("id", "text_crc32"), F.lit(PARTS)).cast("int").alias("hash"))
-        .withColumn("order", (F.greatest(F.lit(0), 31 - F.floor("length")) * 128 + F.col("hash") % 128).cast("int")), "document-metadata")
+        .withColumn("order", (F.greatest(F.lit(0), 31 - F.floor("length")) * HASHES + F.col("hash") % HASHES).cast("int")), "document-metadata")
     placed = shard_by_tree(spark, rows, ["length", "source", "lang", "place"], shards)
     # Slots are counted within slices of a shard first, so that no task numbers a whole shard.
     slices = max(8, min(PARTS, placed.count() // 1_000_000))
