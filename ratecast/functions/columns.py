@@ -22,8 +22,8 @@ DAYS_PER_YEAR = 365.25
 
 
 def trimmed(name: str) -> Column:
-    """The column with leading and trailing spaces removed."""
-    return F.trim(F.col(name))
+    """The column with leading and trailing white space removed."""
+    return F.btrim(F.col(name), F.lit(" \t\n\r\x0b\x0c"))
 
 
 def is_plain_decimal(c: Column) -> Column:

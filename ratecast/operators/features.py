@@ -87,7 +87,8 @@ def wide_features(pairs: DataFrame, business: DataFrame, users: DataFrame, check
         "elite_20", "friends_20", "elite_tokens", "friend_tokens",
         F.col("account_age").alias("yelping_since"), "compliment_funny", "fans")
     c = checkin_totals(checkins)
-    joined = (pairs.join(b, "business_id", "left").join(c, "business_id", "left").join(u, "user_id", "left"))
+    # One join on the business, so that a business with a large share of the pairs can be split over tasks.
+    joined = pairs.join(b.join(c, "business_id", "full"), "business_id", "left").join(u, "user_id", "left")
     numeric = ["business_stars", "business_review_count", "business_is_open", "user_average_stars",
                "user_review_count", "useful_only", "votes", "elite_20", "friends_20", "elite_tokens",
                "friend_tokens", "yelping_since", "compliment_funny", "fans", "checkin"]
@@ -102,8 +103,8 @@ def select_feature_set(wide: DataFrame, feature_set: str = "final") -> DataFrame
 
 
 def column_means(df: DataFrame, columns: list[str]) -> dict:
-    """Mean of each column over its non-null values (one aggregate, a few scalars)."""
-    row = df.agg(*[F.avg(F.col(c)).alias(c) for c in columns]).first()
+    """Mean of each column over its values that are neither null nor NaN (one aggregate, a few scalars)."""
+    row = df.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in columns]).first()
     return {c: row[c] for c in columns}
 
 
@@ -163,8 +164,9 @@ def scale_low_labels(train_features: DataFrame, factor: float = 0.8, threshold:
 
 def review_length(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Characters of the longest review written for each pair (null if none)."""
-    lengths = (reviews.dropDuplicates(["review_id"])
-               .groupBy(*KEYS).agg(F.max(F.char_length("text")).cast("bigint").alias("review_length")))
+    # Lengths are taken at the scan: texts are not shuffled, and a repeated review does not change the maximum.
+    lengths = (reviews.select(*KEYS, F.char_length("text").cast("bigint").alias("length"))
+               .groupBy(*KEYS).agg(F.max("length").alias("review_length")))
     return pairs.select(*KEYS).join(lengths, KEYS, "left")
 
 

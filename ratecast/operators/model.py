@@ -11,8 +11,8 @@ and saved under the model folder with a completion marker; the running
 offset is checkpointed after each chunk so that a lost executor does not
 replay the whole fit.  A later call with the same inputs loads the finished
 chunks and fits only the missing ones, so a stopped fit resumes instead of
-starting over.  The model folder is named by a fingerprint of the training
-table and the settings, so a changed input never reuses a stale model.
+starting over.  The model folder is named by the version of its inputs and
+the settings, so a changed input never reuses a stale model.
 
 The prediction of the model is the sum of its chunks' predictions.
 """
@@ -36,6 +36,8 @@ from ratecast.functions.columns import clamp
 from ratecast.session import path_exists, read_text, stable_dir, write_text
 
 KEYS = ["user_id", "business_id"]
+#: Training rows in a partition; each tree level is a short task for each of them.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -73,27 +75,28 @@ def write_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     return path
 
 
-def persist_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a table once under the work folder (named by content) and read it back.
+def persist_table(spark: SparkSession, df: DataFrame, name: str, version: str | None = None) -> DataFrame:
+    """Write a table once under the work folder and read it back.
+
+    The folder is named by ``version``, which names the inputs and rules the
+    table is made from, or else by the table's content.
 
     Reading the written table cuts the lineage: later stages and retries
     start from the files, not from the joins that built them.
     """
-    path = write_once(spark, df, stable_dir(spark, "tables", f"{name}-{fingerprint(df)}"))
+    path = write_once(spark, df, stable_dir(spark, "tables", f"{name}-{version or fingerprint(df)}"))
     return spark.read.parquet(path)
 
 
-def spread_for_training(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give a small training table at least one partition per core.
+def arrange_for_training(df: DataFrame) -> DataFrame:
+    """Deal the rows to partitions by pair, ``ROWS_PER_PARTITION`` each on average, in order.
 
-    Each tree level aggregates per partition; a table read back as one or two
-    files would otherwise run every level in one task.  Large tables already
-    have many partitions and are left as they are.
+    Split candidates and sums depend on how rows are partitioned, so the
+    partitions follow from the rows alone, never from the machine.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    keys = [k for k in KEYS if k in df.columns]
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
 class BoostedTrees:
@@ -128,16 +131,23 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(spark: SparkSession, train: DataFrame, features: list[str], label: str = "stars",
-                      settings: TreeSettings = TreeSettings(), name: str = "model") -> BoostedTrees:
-    """Fit (or resume, or load) the chunked booster on a persisted training table."""
+                      settings: TreeSettings = TreeSettings(), name: str = "model",
+                      version: str | None = None) -> BoostedTrees:
+    """Fit (or resume, or load) the chunked booster on a persisted training table.
+
+    ``version`` names the inputs of the table; with the feature set's name and
+    the settings it names the model, so a stopped fit resumes however the
+    table was partitioned.
+    """
     table = persist_table(spark, train.select(*[c for c in train.columns if c in KEYS], *features, label),
-                          f"train-{name}")
-    path = stable_dir(spark, "models", f"{name}-{settings.key()}-{fingerprint(table)}")
+                          f"train-{name}", version)
+    path = stable_dir(spark, "models", f"{name}-{settings.key()}-p{ROWS_PER_PARTITION}-{version or fingerprint(table)}")
     if path_exists(spark, path + "/model.json"):
         return BoostedTrees.load(spark, path)
-    vec = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(table)
+    vec = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+           .transform(arrange_for_training(table))
            .select("_features", F.col(label).cast("double").alias("_label")))
-    current = spread_for_training(spark, vec).withColumn("_offset", F.lit(0.0))
+    current = vec.withColumn("_offset", F.lit(0.0))
     n_chunks = max(1, -(-settings.trees // settings.chunk_trees))
     chunks = []
     for c in range(n_chunks):
@@ -148,7 +158,7 @@ def fit_boosted_trees(spark: SparkSession, train: DataFrame, features: list[str]
         else:
             residual = current.select("_features", (F.col("_label") - F.col("_offset")).alias("_residual"))
             model = GBTRegressor(featuresCol="_features", labelCol="_residual", maxIter=n_trees,
-                                 maxDepth=settings.depth, seed=settings.seed + c, stepSize=settings.step_size,
+                                 maxDepth=settings.depth, seed=settings.seed, stepSize=settings.step_size,
                                  minInfoGain=settings.min_gain, lossType="squared",
                                  checkpointInterval=10).fit(residual)
             chunk_path = f"{path}/chunk-{c:03d}-{uuid.uuid4().hex[:12]}"
@@ -196,9 +206,9 @@ def tune(spark: SparkSession, train: DataFrame, features: list[str], grid: list[
     """
     grid = sorted(grid)
     table = persist_table(spark, fold_column(train.select(*KEYS, *features, label), folds), f"tune-{name}")
-    data = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(table)
+    data = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+            .transform(arrange_for_training(table))
             .select("_features", F.col(label).cast("double").alias("_label"), "_fold"))
-    data = spread_for_training(spark, data)
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", seed=seed, lossType="squared",
                        checkpointInterval=10)
     maps = []

@@ -181,7 +181,7 @@ def neighbor_candidates(spark, data_dir):
 def _scored(t: Tables):
     r = t.ratings()
     candidates = cf.neighbor_candidates(r, t.requests())
-    return cf.scored_candidates(candidates, similarity.corated_pearson(r))
+    return cf.scored_candidates(candidates, t.similarity())
 
 
 def support_gate(spark, data_dir, min_corated: int = 10):
@@ -208,12 +208,12 @@ def fallback_rating(spark, data_dir):
 
 def item_cf_predict(spark, data_dir):
     t = _t(spark, data_dir)
-    return cf.predict_item_cf(t.ratings(), t.requests())
+    return cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity())
 
 
 def item_cf_all_ratings(spark, data_dir):
     t = _t(spark, data_dir)
-    return cf.predict_item_cf(t.ratings(), t.requests(), similarity_kind="all_ratings")
+    return cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity("all_ratings"), similarity_kind="all_ratings")
 
 
 def item_cf_prefix(spark, data_dir):
@@ -223,12 +223,12 @@ def item_cf_prefix(spark, data_dir):
 
 def item_cf_strict_support(spark, data_dir):
     t = _t(spark, data_dir)
-    return cf.predict_item_cf(t.ratings(), t.requests(), min_corated=85)
+    return cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity(), min_corated=85)
 
 
 def item_cf_skip_low_support(spark, data_dir):
     t = _t(spark, data_dir)
-    return cf.predict_item_cf(t.ratings(), t.requests(), on_low_support="skip")
+    return cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity(), on_low_support="skip")
 
 
 def item_cf_route_counts(spark, data_dir):
@@ -237,7 +237,7 @@ def item_cf_route_counts(spark, data_dir):
 
 def _cf_scored(spark, data_dir):
     t = _t(spark, data_dir)
-    return evaluate.scored_rows(t.truth_rows(), cf.predict_item_cf(t.ratings(), t.requests()))
+    return evaluate.scored_rows(t.truth_rows(), cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()))
 
 
 def item_cf_rmse(spark, data_dir):
@@ -259,7 +259,7 @@ def item_cf_rmse_by_route(spark, data_dir):
 def replace_nonpositive_cf(spark, data_dir):
     t = _t(spark, data_dir)
     r = t.ratings()
-    p = cf.predict_item_cf(r, t.requests())
+    p = cf.predict_item_cf(r, t.requests(), pairs=t.similarity())
     bm = stats.business_means(r).select("business_id", F.col("mean").alias("_b"))
     j = p.join(bm, "business_id", "left")
     replaced = F.col("prediction") <= 0
@@ -295,7 +295,7 @@ def _holdout_table(t: Tables, feature_set: str = "final", train_means: bool = Fa
 
 def feature_table_train(spark, data_dir):
     """The final training matrix, persisted for training and tuning."""
-    return model.persist_table(spark, _train_table(_t(spark, data_dir)), "train-final")
+    return model.persist_table(spark, _train_table(_t(spark, data_dir)), "train-final", _t(spark, data_dir).version())
 
 
 def feature_table_holdout(spark, data_dir):
@@ -337,11 +337,12 @@ def feature_correlation_report(spark, data_dir):
 # ----------------------------------------------------------------- model
 
 def _fitted(spark, t: Tables, feature_set: str = "final", settings: model.TreeSettings = FINAL_TREES):
-    key = (id(spark), t.folder, feature_set, settings)
+    version = t.version()
+    key = (id(spark), version, feature_set, settings)
     if key not in _models:
         names = [n for n, _ in features.FEATURE_SETS[feature_set]]
         _models[key] = model.fit_boosted_trees(spark, _train_table(t, feature_set), names,
-                                               settings=settings, name=f"trees-{feature_set}")
+                                               settings=settings, name=f"trees-{feature_set}", version=version)
     return _models[key]
 
 
@@ -353,7 +354,7 @@ def fit_rating_model(spark, data_dir):
     """Fit (or resume, or load) and save the 600-tree model; one summary row."""
     t = _t(spark, data_dir)
     m = _fitted(spark, t)
-    train = model.persist_table(spark, _train_table(t), "train-final")
+    train = model.persist_table(spark, _train_table(t), "train-final", t.version())
     return model.training_summary(spark, m, train, FINAL_TREES)
 
 
@@ -365,7 +366,7 @@ def predict_rating_model(spark, data_dir):
 
 def blend_predictions(spark, data_dir, cf_weight: float = CF_WEIGHT):
     t = _t(spark, data_dir)
-    c = cf.predict_item_cf(t.ratings(), t.requests()).select(*KEYS, F.col("prediction").alias("cf"))
+    c = cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()).select(*KEYS, F.col("prediction").alias("cf"))
     trees = _tree_predictions(spark, t).select(*KEYS, F.col("prediction").alias("trees"))
     j = c.join(trees, KEYS)
     return j.select(*KEYS, "cf", "trees",
@@ -376,7 +377,7 @@ def align_predictions(spark, data_dir):
     t = _t(spark, data_dir)
     truth = rr.holdout_truth(t.holdout_raw()).select(*KEYS, F.col("stars").alias("truth"), F.col("n").alias("_nv"))
     counts = rr.request_rows(t.pairs_raw()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    c = cf.predict_item_cf(t.ratings(), t.requests()).select(*KEYS, F.col("prediction").alias("cf"), "route")
+    c = cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()).select(*KEYS, F.col("prediction").alias("cf"), "route")
     trees = _tree_predictions(spark, t).select(*KEYS, F.col("prediction").alias("trees"))
     rc = t.business().select("business_id", F.col("review_count").alias("business_review_count"))
     j = (c.join(trees, KEYS).join(counts, KEYS, "left").join(truth, KEYS, "left")
@@ -426,7 +427,7 @@ def blend_weight_search(spark, data_dir):
 
 def switch_hybrid(spark, data_dir, min_reviews: int = 100):
     t = _t(spark, data_dir)
-    c = cf.predict_item_cf(t.ratings(), t.requests()).select(*KEYS, F.col("prediction").alias("cf"), "route")
+    c = cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()).select(*KEYS, F.col("prediction").alias("cf"), "route")
     trees = _tree_predictions(spark, t).select(*KEYS, F.col("prediction").alias("trees"))
     rc = t.business().select("business_id", F.col("review_count").alias("rc"))
     j = c.join(trees, KEYS).join(rc, "business_id", "left")
@@ -444,7 +445,7 @@ def tree_model_predict(spark, data_dir):
 def model_tuning(spark, data_dir, grid=((20, 3, 0.0), (20, 5, 0.0), (40, 5, 0.0), (40, 5, 0.001)),
                  parallelism: int = 4):
     """Five-fold CV of (trees, depth, min_gain) by RMSE; the best is refitted and saved."""
-    table = model.persist_table(spark, _train_table(_t(spark, data_dir)), "train-final")
+    table = model.persist_table(spark, _train_table(_t(spark, data_dir)), "train-final", _t(spark, data_dir).version())
     scores, _, _ = model.tune(spark, table, features.FINAL_FEATURES, list(grid), parallelism=parallelism)
     return scores
 
@@ -538,6 +539,6 @@ def hybrid_rmse_by_route(spark, data_dir):
     CF only contributes a fallback mean.
     """
     t = _t(spark, data_dir)
-    routes = cf.predict_item_cf(t.ratings(), t.requests()).select(*KEYS, "route")
+    routes = cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()).select(*KEYS, "route")
     hybrid = _hybrid(spark, data_dir).join(routes, KEYS)
     return evaluate.rmse_by_route(evaluate.scored_rows(t.truth_rows(), hybrid))

@@ -8,13 +8,18 @@ derives the cleaned views every analysis starts from.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.operators import similarity
 from ratecast.sources import ratings as rr
 from ratecast.sources import readers
 
+#: Part of the name of every stored table; raise it when cleaning or feature rules change.
+RULES_VERSION = "2"
+
 
 @dataclass
 class Tables:
@@ -74,11 +79,24 @@ class Tables:
             from ratecast.operators.model import write_once
             from ratecast.session import input_signature, stable_dir
 
-            key = input_signature(self.spark, self._path(source))
+            key = f"{input_signature(self.spark, self._path(source))}-r{RULES_VERSION}"
             path = write_once(self.spark, build(), stable_dir(self.spark, "tables", f"{name}-{key}"))
             self._cache[name] = self.spark.read.parquet(path)
         return self._cache[name]
 
+    def similarity(self, kind: str = "corated") -> DataFrame:
+        """Similarity of all business pairs with a common rater, stored so that its self-join runs once."""
+        measure = {"corated": similarity.corated_pearson, "all_ratings": similarity.all_ratings_pearson}[kind]
+        return self._stored(f"similarity-{kind}", "ratings_train", lambda: measure(self.ratings()))
+
+    def version(self) -> str:
+        """Name of this state of the training inputs and rules, for models and tables made from them."""
+        from ratecast.session import input_signature
+
+        paths = [self._path("ratings_train"), *[self._path(n, self.records_fmt) for n in ("business", "users", "checkins")]]
+        seen = "|".join(input_signature(self.spark, path) for path in paths)
+        return f"{hashlib.sha1(seen.encode()).hexdigest()[:16]}-r{RULES_VERSION}"
+
     def truth_rows(self) -> DataFrame:
         """Valid hold-out rows with their true stars, repeats kept."""
         return rr.truth_rows(self.holdout_raw())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.columns import is_header, is_id, is_plain_decimal, parse_stars, trimmed
+from ratecast.functions.columns import is_header, is_id, parse_stars, trimmed
 
 KEYS = ["user_id", "business_id"]
 
@@ -50,9 +50,10 @@ def quarantine_ratings(raw: DataFrame) -> DataFrame:
     """Every unusable row, unchanged, with the first reason that applies."""
     u, b, s = trimmed("user_id"), trimmed("business_id"), trimmed("stars")
     value = s.try_cast("double")
+    number = s.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
     reason = (F.when(F.coalesce((u == "user_id") & (b == "business_id"), F.lit(False)), F.lit("header"))
               .when(~(is_id(u) & is_id(b)), F.lit("missing_id"))
-              .when(s.isNull() | (F.length(s) == 0) | ~is_plain_decimal(s), F.lit("bad_stars"))
+              .when(s.isNull() | ~number, F.lit("bad_stars"))
               .when((value < 1.0) | (value > 5.0), F.lit("out_of_range")))
     flagged = raw.select("user_id", "business_id", "stars", reason.alias("reason"))
     # A row whose ids hold only one header word is still not usable.

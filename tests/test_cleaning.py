@@ -26,7 +26,7 @@ def test_quarantine_reasons_and_law(spark):
     assert reasons.count(("user_id", "header")) == 2
     by_user = dict(reasons)
     assert by_user["u4"] == "bad_stars" and by_user["u8"] == "bad_stars" and by_user["u9"] == "bad_stars"
-    assert by_user["u6"] == "out_of_range" and by_user["u7"] == "out_of_range" and by_user["u10"] == "bad_stars"
+    assert by_user["u6"] == "out_of_range" and by_user["u7"] == "out_of_range" and by_user["u10"] == "out_of_range"
     assert by_user["u11"] == "bad_stars" and by_user["u12"] == "bad_stars" and by_user["u13"] == "missing_id"
     assert by_user["  "] == "missing_id"
     assert len(q) + rr.valid_rating_rows(_raw(spark)).count() == len(RAW)
