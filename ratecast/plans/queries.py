@@ -221,6 +221,12 @@ def item_cf_prefix(spark, data_dir):
     return cf.predict_item_cf(t.ratings(), t.requests(), similarity_kind="prefix").drop("min_corated_seen")
 
 
+def item_cf_prefix_strict(spark, data_dir):
+    """Running weights after each co-rater, for requests whose neighbours all share 85 raters with the business."""
+    t = _t(spark, data_dir)
+    return cf.predict_item_cf(t.ratings(), t.requests(), similarity_kind="prefix", min_corated=85).drop("min_corated_seen")
+
+
 def item_cf_strict_support(spark, data_dir):
     t = _t(spark, data_dir)
     return cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity(), min_corated=85)
