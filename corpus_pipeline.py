@@ -21,10 +21,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; documents without an id stay."""
-    groups = near_duplicates.near_duplicates(spark, docs, shingle_words=3, max_bits=2)
-    copies = groups.filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Documents without an id stay.  Of a row that is repeated, id and text
+    alike, one stays; different texts under one id are judged each by itself.
+    """
+    row = ["doc_id", "_text_hash"]
+    groups = near_duplicates.near_duplicates(spark, docs, shingle_words=3, max_bits=2).withColumnRenamed("text_hash", "_text_hash")
+    # Stored, as its size then decides how it is joined to the texts.
+    copies = stored(spark, groups.filter("doc_id is not null").groupBy(*row).agg(
+        F.min("component_id").alias("_group"), F.count("*").alias("_n")).filter("_group <> doc_id or _n > 1"), "copies")
+    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
+    alone = docs.join(copies, row, "left_anti")
+    repeated = docs.join(copies.filter("_group = doc_id"), row, "left_semi").dropDuplicates(row)
+    return alone.unionByName(repeated).drop("_text_hash")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +46,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the source mix takes it: not at all, once or twice."""
-    copies = mixing.mix_sources(spark, docs).filter("copies > 0").select("doc_id", "copies").distinct()
-    taken = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    mix = mixing.mix_sources(spark, docs).filter("copies > 0")
+    # Repeated rows cannot be told apart: each is taken as often as any of them.
+    copies = mix.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("copies").cast("int").alias("_copies"))
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

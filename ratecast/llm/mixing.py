@@ -129,16 +129,17 @@ def allot_copies(cells: DataFrame, most: int) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                 most: int = 2) -> DataFrame:
-    """(id, size, source, source_size, target, copies) for every document.
+    """(id, text_hash, size, source, source_size, target, copies) for every document.
 
     ``copies`` is how often the mix takes the document, from 0 to ``most``.
     Null sources form a source of their own, null texts have size 0, and
     documents without words are taken once.  Which documents of one source
     and size get one copy more depends on a hash of the id, so reruns agree.
+    Where ids repeat, ``text_hash`` (XXH64 of the text) tells the rows apart.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    rows = stored(spark, docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                                     word_count(F.col(text_col)).alias("size")).withColumn("source_key", key), "document-sizes")
+    rows = stored(spark, docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                     F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")).withColumn("source_key", key), "document-sizes")
     sizes = stored(spark, rows.groupBy("source_key", "source", "size").agg(F.count("*").alias("n")), "size-counts")
     targets = stored(spark, source_targets(sizes, weights, share, most).withColumn("source_key", key)
                      .withColumn("most_words", F.col("source_size") * most), "source-targets")
@@ -151,10 +152,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
         targets.select("source_key", "source_size", "target"), "source_key")
 
     placed = rows.join(allotted, ["source_key", "size"]).withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("of") / RANKED_TOGETHER)))
+        "part", F.pmod(F.xxhash64("id", "text_hash"), F.ceil(F.col("of") / RANKED_TOGETHER)))
     together = Window.partitionBy("source_key", "size", "part")
     extra = F.round(F.count("*").over(together) * (F.col("copies") % F.col("of")) / F.col("of"))
-    rank = F.row_number().over(together.orderBy(F.xxhash64("id", F.lit(1)), "id"))
+    rank = F.row_number().over(together.orderBy(F.xxhash64("id", F.lit(1)), "id", "text_hash"))
     copies = F.floor(F.col("copies") / F.col("of")) + (rank <= extra).cast("long")
-    return placed.select(F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target",
-                         copies.alias("copies"))
+    return placed.select(F.col("id").alias(id_col), "text_hash", "size", F.col("source").alias(source_col), "source_size",
+                         "target", copies.alias("copies"))

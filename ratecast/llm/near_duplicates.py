@@ -156,22 +156,23 @@ def link_fingerprints(nodes: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(id, fingerprint, component_id) for every document with an id.
+    """(id, text_hash, fingerprint, component_id) for every document.
 
     ``fingerprint`` is a signed long.  ``component_id`` is the smallest id
     reachable over links of at most ``max_bits`` differing bits; a document
     without links has its own.  Equal texts have equal fingerprints and are
     compared once.  Texts without words have fingerprint 0 and are linked
     like any others.  Rows whose id is null get their fingerprint and a null
-    component.
+    component.  Where ids repeat, ``text_hash`` (XXH64 of the text as it is)
+    tells the rows apart.
     """
     limit_batches(spark)
-    prints = stored(spark, docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")),
-                    "fingerprints")
+    prints = stored(spark, docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                       fingerprint(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min("id").alias("node"))
     links = link_fingerprints(nodes.filter("node is not null"), max_bits)
     found = connected_components(spark, links)
     groups = nodes.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return (prints.join(groups, "fp", "left")
-            .select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"),
+            .select(F.col("id").alias(id_col), "text_hash", F.col("fp").alias("fingerprint"),
                     F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
