@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import clamp, snap_band
 from ratecast.operators import cf, evaluate, features, model, similarity, stats
 from ratecast.plans.tables import Tables
+from ratecast.session import fresh_dir
 from ratecast.sources import ratings as rr
 
 KEYS = ["user_id", "business_id"]
@@ -280,7 +281,9 @@ def rating_moments(spark, data_dir):
 
 
 def rating_histogram(spark, data_dir):
-    scored = _cf_scored(spark, data_dir)
+    # Written once: the bounds, and then the counts, are taken from the same rows.
+    scored = spark.read.parquet(model.write_once(
+        spark, _cf_scored(spark, data_dir).select("truth", "prediction"), fresh_dir(spark, "scored")))
     return evaluate.histogram(scored, "truth", spark, column="truth").unionByName(
         evaluate.histogram(scored, "item_cf", spark, column="prediction"))
 

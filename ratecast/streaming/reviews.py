@@ -11,11 +11,12 @@ again and stored results are neither lost nor duplicated.
   seen) lives in the checkpoint, so repeats are dropped across restarts too.
   The file sink commits each batch exactly once.
 * :func:`business_stats` keeps per-business counts, mean stars and latest
-  date.  Each batch writes the refreshed aggregate as a new snapshot.
+  date.  Each batch appends the businesses it changed; the latest version of
+  each business is the result.
 * :func:`daily_counts` counts reviews per UTC day with a 90-day watermark:
   a review up to 90 days older than the latest date seen still updates its
   day; window state older than that is released.  Changed days are appended
-  per batch and the latest version of each day is the result.
+  in the same way.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_
 
 def business_stats(spark: SparkSession, source: str, table: str, checkpoint: str,
                    files_per_batch: int = 1) -> DataFrame:
-    """Per business: distinct reviews, mean stars and latest date; returns the latest snapshot."""
+    """Per business: distinct reviews, mean stars and latest date; returns the latest version of each."""
     use_rocksdb_state(spark)
     stats = (review_stream(spark, source, files_per_batch).dropDuplicates(["review_id"])
              .groupBy("business_id")
@@ -71,45 +72,41 @@ def business_stats(spark: SparkSession, source: str, table: str, checkpoint: str
     def store(batch: DataFrame, batch_id: int) -> None:
         commit_batch(spark, batch, table, batch_id)
 
-    _run(stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store))
-    return latest_snapshot(spark, table)
+    _run(stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store))
+    return latest_per_key(committed(spark, table), ["business_id"])
 
 
 def commit_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows exactly once.
 
-    The rows go to a fresh folder; a commit record naming it is written
-    last.  A batch replayed after a failure finds its commit record and is
-    skipped; an interrupted attempt has no record and is never read.
+    The rows go to a fresh folder and carry the name of this attempt; a
+    commit record with that name is written last.  A batch replayed after a
+    failure finds its commit record and is skipped; the rows of an
+    interrupted attempt have no record and are left out by readers.
     """
     marker = f"{table}/_commits/batch-{batch_id:012d}.json"
     if path_exists(spark, marker):
         return
-    path = f"{table}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(path)
-    write_text(spark, marker, json.dumps({"batch_id": batch_id, "path": path}))
+    attempt = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+     .write.parquet(f"{table}/data/{attempt}"))
+    write_text(spark, marker, json.dumps({"attempt": attempt}))
 
 
 def committed(spark: SparkSession, table: str) -> DataFrame | None:
-    """All committed batches of a table written by :func:`commit_batch`."""
+    """All committed rows of a table written by :func:`commit_batch`, with their batch_id."""
     if not path_exists(spark, f"{table}/_commits"):
         return None
-    paths = [r["path"] for r in spark.read.schema("batch_id bigint, path string").json(f"{table}/_commits").collect()]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of the newest committed batch of a snapshot table."""
-    snaps = committed(spark, table)
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id", "left_semi").drop("batch_id")
+    commits = spark.read.schema("attempt string").json(f"{table}/_commits")
+    return spark.read.parquet(f"{table}/data/*").join(commits, "attempt", "left_semi").drop("attempt")
 
 
 def daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str, lateness: str = "90 days",
                  files_per_batch: int = 1) -> DataFrame:
-    """Reviews and mean stars per UTC day, accepting rows up to ``lateness`` late."""
+    """Reviews and mean stars per UTC day, accepting rows up to and including ``lateness`` late."""
     use_rocksdb_state(spark)
-    stream = (review_stream(spark, source, files_per_batch).withWatermark("date", lateness)
+    # A row exactly at the watermark counts as late, hence one second more.
+    stream = (review_stream(spark, source, files_per_batch).withWatermark("date", f"{lateness} 1 second")
               .dropDuplicatesWithinWatermark(["review_id"]))
     days = (stream.groupBy(F.window("date", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))

@@ -51,3 +51,13 @@ def test_stopped_fit_resumes_from_saved_chunks(spark, monkeypatch):
     assert m.trees == 6
     again = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="resume")
     assert calls["n"] == 11 and again.trees == 6
+
+
+def test_fit_does_not_depend_on_partitioning(spark):
+    df = _planted(spark, 400)
+    s = model.TreeSettings(trees=4, depth=3, chunk_trees=2, step_size=0.3)
+    got = []
+    for parts in (3, 11):
+        m = model.fit_boosted_trees(spark, df.repartition(parts, "x2"), ["x1", "x2"], settings=s, name="parts", version=f"in-{parts}")
+        got.append(sorted(map(tuple, model.predict(m, df).collect())))
+    assert got[0] == got[1]

@@ -64,6 +64,32 @@ def test_daily_counts_equal_batch(spark, sf0001, review_feed):
     assert _rows(got, ["day", "reviews"]) == _rows(want, ["day", "reviews"])
 
 
+def test_day_counts_take_reviews_exactly_90_days_late(spark):
+    # Made-up reviews, one file each; the third is dated 90 days before the latest date by then.
+    dates = ["2020-06-01 12:00:00", "2020-06-02 00:00:00", "2020-03-04 00:00:00", "2020-06-02 08:00:00"]
+    work = tempfile.mkdtemp(prefix="ratecast-late-")
+    for k, date in enumerate(dates):
+        row = spark.createDataFrame([(f"r{k}", "u", "b", 4.0, "text", date)],
+                                    "review_id string, user_id string, business_id string, stars double, text string, date string")
+        row.withColumn("date", F.to_timestamp("date")).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        for f in os.listdir(f"{work}/feed"):
+            path = os.path.join(work, "feed", f)
+            if f.startswith("part-") and os.path.getmtime(path) > 1_700_000_000:
+                os.utime(path, (1_600_000_000 + k, 1_600_000_000 + k))
+    got = srev.daily_counts(spark, f"{work}/feed", f"{work}/table", f"{work}/ckpt")
+    assert sorted((str(r["day"])[:10], r["reviews"]) for r in got.select(F.col("day").cast("string"), "reviews").collect()) == [
+        ("2020-03-04", 1), ("2020-06-01", 1), ("2020-06-02", 2)]
+
+
+def test_rows_of_an_interrupted_attempt_are_left_out(spark):
+    table = tempfile.mkdtemp(prefix="ratecast-commit-")
+    rows = spark.createDataFrame([("b1", 1)], "business_id string, reviews int")
+    srev.commit_batch(spark, rows, table, 0)
+    srev.commit_batch(spark, rows, table, 0)
+    rows.selectExpr("*", "1L AS batch_id", "'batch-1-stopped' AS attempt").write.parquet(f"{table}/data/batch-1-stopped")
+    assert [tuple(r) for r in srev.committed(spark, table).collect()] == [("b1", 1, 0)]
+
+
 def test_stream_scoring_equals_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="ratecast-score-")
     t = Tables(spark, sf0001)
