@@ -1,11 +1,12 @@
 """License notices in documents, recognised by conditional compression.
 
 A block of text that repeats a known notice takes almost no space when the
-notice is given to the compressor as a dictionary.  Every place in a document
-that speaks of licensing is compressed without and with each known notice;
-the notice that saves most wins, and the winner is confirmed word by word.
-The differences that remain are reported, so a changed version number or an
-added exception is seen.
+notice is given to the compressor as a dictionary.  Each known notice is laid
+where it fits best in a document that speaks of licensing, wherever in a
+sentence that is.  Where several fit, the block is compressed with each; the
+notice that saves most wins, and the winner is confirmed word by word.  The
+differences that remain are reported, so a changed version number or an added
+exception is seen.
 """
 
 from __future__ import annotations
@@ -14,97 +15,196 @@ import difflib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Notices by license identifier: statements of one line, and the openings of license texts and file headers.
+#: Names of licenses as sentences give them ("licensed under the ..."), by license identifier.
+NAMES = {
+    "Apache": ["Apache License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"],
+    "MIT": ["MIT License", "Expat License", "MIT"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "MPL": ["Mozilla Public License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
+    "CC-BY": ["CC BY", "CC-BY", "Creative Commons Attribution"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0-1.0", "Creative Commons Zero 1.0"],
+}
+for _id, _short, _long, _versions in [("GPL", "GPL", "General", ("2", "3")), ("LGPL", "LGPL", "Lesser General", ("2.1", "3")),
+                                      ("AGPL", "AGPL", "Affero General", ("3",))]:
+    for _v in _versions:
+        _full = _v if "." in _v else f"{_v}.0"
+        NAMES[f"{_id}-{_full}"] = [
+            f"GNU {_long} Public License, version {_v}", f"GNU {_long} Public License v{_v}", f"version {_v} of the GNU {_long} Public License",
+            f"GNU {_short} version {_v}", f"{_short} version {_v}", f"{_short} v{_v}", f"{_short}v{_v}",
+            f"{_id}-{_full}", f"{_id}-{_full}-only", f"{_id}-{_full}-or-later"]
+for _id, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                   ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                   ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    NAMES[f"CC-{_id}-4.0"] = [f"CC {_id} 4.0", f"CC-{_id} 4.0", f"CC-{_id}-4.0", f"Creative Commons {_long} 4.0"]
+
+#: Openings of license texts and file headers, by license identifier.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License."),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction'),
-    ("BSD", "Licensed under the BSD License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."),
 ]
-MARKERS = re.compile(r"licen[sc]|permission is hereby|redistribut|free software|released under", re.I)
+#: Documents without any of these are not searched.
+MARKERS = re.compile(r"licen[sc]|permission is hereby|redistribut|free software|(?:released|available|distributed|published|"
+                     r"provided|shared) under|gpl|\bcc0\b|\bcc[ -]by\b", re.I)
 #: A statement starts after a line break or the end of a sentence.
 STARTS = re.compile(r"\n|[.!?;]\s+")
+#: What makes the name of a license a notice, when it stands before the name in its sentence.
+DECLARES = re.compile(r"\bunder\b|\blicen[sc]ed\b|\blicen[sc]es?(?:-identifier)?(?:\s*[:=]|\s+is\b|\s*\n)", re.I)
+SENTENCE = re.compile(r"[.!?;]\s+(?=[^\W\d_a-z])")
+#: Words that may differ in a name, besides those with digits; another word makes another license.
+LOOSE = {"license", "licence", "version", "v", "the", "gnu", "gpl", "lgpl", "agpl", "public", "software", "international"}
+MARKS = ".,;:()\"'“”‘’*#/<>[]`|=_-"
 TYPE = "array<struct<license:string, at:int, saved:double, changes:array<string>>>"
 KIND = pa.list_(pa.struct([("license", pa.string()), ("at", pa.int32()), ("saved", pa.float64()), ("changes", pa.list_(pa.string()))]))
 
 
+class Notice(NamedTuple):
+    license: str
+    words: list[str]
+    needed: set[str]         # words that must stand in the document
+    is_name: bool
+    compressor: zstandard.ZstdCompressor
+
+
+class Fit(NamedTuple):
+    changes: int
+    start: int
+    end: int
+    notice: Notice
+
+
 def wording(text: str) -> list[str]:
     """Lower-case words without the punctuation around them."""
-    return [w for w in (word.strip(".,;:()\"'“”‘’*#/") for word in text.lower().split()) if w]
+    return [w for w in (word.strip(MARKS) for word in text.lower().split()) if w]
+
+
+def is_loose(word: str) -> bool:
+    return word in LOOSE or word[-1].isdigit() and word.lstrip("v")[0].isdigit()
 
 
 @lru_cache(1)
-def compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
+def known_notices() -> tuple[zstandard.ZstdCompressor, list[Notice], dict[str, int]]:
+    """Compressor without a dictionary, all notices, and a number for each of their words."""
     options = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
     known = []
-    for name, notice in NOTICES:
-        raw = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.append((name, wording(notice), zstandard.ZstdCompressor(dict_data=raw, **options)))
-    return zstandard.ZstdCompressor(**options), known
+    for name, notice, is_name in [*((k, n, True) for k, names in NAMES.items() for n in names), *((k, n, False) for k, n in NOTICES)]:
+        words = wording(notice)
+        # The compressor takes dictionaries from 8 bytes on.
+        raw = zstandard.ZstdCompressionDict(" ".join(words).rjust(8).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        needed = {w for w in words if not is_loose(w)} or set(words) if is_name else set()
+        known.append(Notice(name, words, needed, is_name, zstandard.ZstdCompressor(dict_data=raw, **options)))
+    numbers = {w: k for k, w in enumerate(sorted({w for n in known for w in n.words}))}
+    return zstandard.ZstdCompressor(**options), known, numbers
+
+
+def best_fits(notice: np.ndarray, words: np.ndarray, most: int) -> list[tuple[int, int, int]]:
+    """Places (changes, start, end) where a notice stands with at most so many words replaced, left out or added.
+
+    Edit distance of the whole notice to any stretch of the words.  A cell
+    holds the changes in its upper half and the start in its lower half, so one
+    minimum settles both.  Among equals the longest stretch is taken.
+    """
+    one, place = 1 << 32, np.arange(len(words) + 1, dtype=np.int64)
+    cells, along = place, place * one
+    for word in notice:
+        after = cells + one
+        np.minimum(after[1:], cells[:-1] + one * (words != word), out=after[1:])
+        cells = np.minimum.accumulate(after - along) + along
+    changes, start = cells >> 32, cells & (one - 1)
+    ends = np.flatnonzero(changes <= most)[::-1]
+    out: list[tuple[int, int, int]] = []
+    for end in ends[np.argsort(changes[ends], kind="stable")].tolist():
+        if all(end <= s or start[end] >= e for _, s, e in out):
+            out.append((int(changes[end]), int(start[end]), end))
+    return out
+
+
+def differences(notice: list[str], words: list[str]) -> tuple[int, list[str]]:
+    """Number of changes, a replaced word counting once, and the words left out (-) and added (+)."""
+    count, out = 0, []
+    for kind, a, b, c, d in difflib.SequenceMatcher(None, notice, words).get_opcodes():
+        if kind != "equal":
+            count += max(b - a, d - c)
+            out += [f"- {w}" for w in notice[a:b]] + [f"+ {w}" for w in words[c:d]]
+    return count, out
 
 
-@lru_cache(50_000)
-def recognise(block: str, tolerance: float = 0.15) -> tuple[str, float, tuple[str, ...]] | None:
-    """License, share of bytes saved and word changes of the notice that a block begins with, or None.
+def last_end(pattern: re.Pattern, text: str, start: int, end: int) -> int:
+    """End of the last match in a stretch of text, or its start."""
+    return max((m.end() for m in pattern.finditer(text, start, end)), default=start)
 
-    The winner is confirmed if its words all stand at the start of the block
-    but for a share of ``tolerance`` at most.  Equal savings go to the notice
-    with fewer changes, then to the longer one.
+
+def find_notices(text: str | None, tolerance: float = 0.15) -> list[dict]:
+    """Notices of a whole text in order: license, character where the statement begins, share of bytes saved, word changes.
+
+    A notice counts if its words stand in the text but for a share of
+    ``tolerance`` at most; in the name of a license one word like the version
+    may differ.  Equal savings go to the notice with fewer changes, then to
+    the longer one.
     """
-    plain, known = compressors()
-    words, ranked = block.split(" "), []
-    for name, notice, compressor in known:
-        start = " ".join(words[:len(notice)]).encode("utf-8", "replace")
-        saved = 1 - len(compressor.compress(start)) / len(plain.compress(start))
-        ranked.append((saved, name, notice))
-    best = max(saved for saved, _, _ in ranked)
-    confirmed = []
-    for saved, name, notice in ranked:
-        if saved >= best - 0.1:
-            diff = [d for d in difflib.ndiff(notice, wording(" ".join(words[:len(notice)]))) if d[0] in "+-"]
-            if len(diff) <= 2 * tolerance * len(notice):
-                confirmed.append((len(diff), -len(notice), name, saved, tuple(diff)))
-    if not confirmed:
-        return None
-    _, _, name, saved, diff = min(confirmed)
-    return name, saved, diff
-
-
-def find_notices(text: str | None) -> list[dict]:
-    """Notices of a whole text in order: license, character where the statement begins, bytes saved, word changes."""
-    text, out, done = text or "", [], -1
-    longest = max(len(notice) for _, notice in NOTICES)
-    edge = 0
-    for marker in MARKERS.finditer(text):
-        for start in STARTS.finditer(text, edge, marker.start()):
-            edge = start.end()
-        if edge > done:
-            done = edge
-            # Twice the longest notice leaves room for its words however they are spaced.
-            if found := recognise(" ".join(text[edge:edge + 2 * longest].lower().split())):
-                out.append({"license": found[0], "at": edge, "saved": found[1], "changes": list(found[2])})
-    return out
+    text = text or ""
+    if not MARKERS.search(text):
+        return []
+    plain, known, numbers = known_notices()
+    found = [(m.start(), w) for m in re.finditer(r"\S+", text) if (w := m[0].lower().strip(MARKS))]
+    at, words = [a for a, _ in found], [w for _, w in found]
+    present, coded = set(words), np.array([numbers.get(w, -1) for w in words])
+
+    def declared(start: int) -> int | None:
+        """Character of the word that makes the name at a place a notice."""
+        sentence = last_end(SENTENCE, text, max(0, at[start] - 300), at[start])
+        match = DECLARES.search(text, sentence, at[start])
+        return match and match.start()
+
+    fits = []
+    for notice in known:
+        most = int(len(notice.words) > 1) if notice.is_name else int(tolerance * len(notice.words))
+        if notice.needed <= present and len(set(notice.words) - present) <= most:
+            for changes, start, end in best_fits(np.array([numbers[w] for w in notice.words]), coded, most):
+                if notice.is_name:
+                    changed = [c[2:] for c in differences(notice.words, words[start:end])[1]]
+                    # A name of one word can be a common word in small letters.
+                    if not all(map(is_loose, changed)) or declared(start) is None or (
+                            end - start == 1 and not re.match(r"\W*[A-Z]{2}|\W*[A-Z]\w+-", text[at[start]:at[start] + 20])):
+                        continue
+                fits.append(Fit(changes, start, end, notice))
+    out = []
+    while fits:
+        lead = max(fits, key=lambda f: (len(f.notice.words) - f.changes, -f.changes, -f.start))
+        block = words[lead.start:lead.end]
+        raw = " ".join(block).encode("utf-8", "replace")
+        size, ranked = len(plain.compress(raw)), []
+        for fit in fits:
+            if fit.start < lead.end and lead.start < fit.end:
+                count, changes = differences(fit.notice.words, block)
+                saved = 1 - len(fit.notice.compressor.compress(raw)) / size
+                ranked.append((saved, count, -len(fit.notice.words), fit.notice.license, changes))
+        best = max(r[0] for r in ranked)
+        saved, _, _, name, changes = min((r for r in ranked if r[0] >= best - 0.1), key=lambda r: r[1:4])
+        begin = declared(lead.start) if lead.notice.is_name else at[lead.start]
+        out.append((at[lead.start], {"license": name, "at": last_end(STARTS, text, 0, begin), "saved": saved, "changes": changes}))
+        fits = [f for f in fits if f.end <= lead.start or f.start >= lead.end]
+    return [notice for _, notice in sorted(out, key=lambda o: o[0])]
 
 
 def license_notices(text: Column) -> Column:

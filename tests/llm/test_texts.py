@@ -41,6 +41,17 @@ def test_license_notices():
     assert licenses.find_notices(None) == licenses.find_notices("") == []
 
 
+def test_license_notices_in_other_words():
+    found = lambda text: [(n["license"], n["changes"]) for n in licenses.find_notices(text)]
+    assert found("Licensed under the MIT License.") == [("MIT", [])]
+    assert found("Foo is licensed under the Apache License, Version 2.0.") == [("Apache-2.0", [])]
+    assert found("Use it under the MIT License or the Apache License, Version 2.0, as you like.") == [("MIT", []), ("Apache-2.0", [])]
+    assert found("We ship it under version 3 of the GNU General Public License.") == [("GPL-3.0", [])]
+    assert found("SPDX-License-Identifier: BSD-3-Clause") == [("BSD-3-Clause", [])]
+    assert found("Licensed under the Apache License, see below.") == [("Apache", [])]
+    assert found("Released under a driving licence mit Freude. The MIT License is short.") == []
+
+
 def test_url_rules_and_model(spark):
     rows = [("http://WWW.Example.com/en/x?q#f", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
             ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
