@@ -6,15 +6,17 @@ where it fits best in a document that speaks of licensing, wherever in a
 sentence that is.  Where several fit, the block is compressed with each; the
 notice that saves most wins, and the winner is confirmed word by word.  The
 differences that remain are reported, so a changed version number or an added
-exception is seen.
+exception is seen.  Whole license texts and file headers are in ``license_texts``.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +53,7 @@ for _id, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), (
                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
     NAMES[f"CC-{_id}-4.0"] = [f"CC {_id} 4.0", f"CC-{_id} 4.0", f"CC-{_id}-4.0", f"Creative Commons {_long} 4.0"]
 
-#: Openings of license texts and file headers, by license identifier.
+#: Openings of license texts and file headers, for copies that stop early, by license identifier.
 NOTICES = [
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License."),
@@ -70,6 +72,10 @@ MARKERS = re.compile(r"licen[sc]|permission is hereby|redistribut|free software|
 STARTS = re.compile(r"\n|[.!?;]\s+")
 #: What makes the name of a license a notice, when it stands before the name in its sentence.
 DECLARES = re.compile(r"\bunder\b|\blicen[sc]ed\b|\blicen[sc]es?(?:-identifier)?(?:\s*[:=]|\s+is\b|\s*\n)", re.I)
+#: What follows in the same sentence and changes the license, and later sentences that still speak of its terms.
+CHANGES = re.compile(r"^\W*(?:version\s+|v\.?\s*)?\d|\bexcept|\bconditions?\b|\bprovided that\b|\bor (?:any )?later\b|\bonly\b|"
+                     r"\brestrict|\bnot\b", re.I)
+TERMS = re.compile(r"\bexceptions?\b|\bconditions?\b|\bpermission\b|\b(?:the|this) (?:software|licen[sc]e)\b|\blicensor\b", re.I)
 SENTENCE = re.compile(r"[.!?;]\s+(?=[^\W\d_a-z])")
 #: Words that may differ in a name, besides those with digits; another word makes another license.
 LOOSE = {"license", "licence", "version", "v", "the", "gnu", "gpl", "lgpl", "agpl", "public", "software", "international"}
@@ -83,6 +89,7 @@ class Notice(NamedTuple):
     words: list[str]
     needed: set[str]         # words that must stand in the document
     is_name: bool
+    codes: np.ndarray        # numbers of the words
     compressor: zstandard.ZstdCompressor
 
 
@@ -102,19 +109,36 @@ def is_loose(word: str) -> bool:
     return word in LOOSE or word[-1].isdigit() and word.lstrip("v")[0].isdigit()
 
 
+def whole_notices() -> Iterator[tuple[str, str]]:
+    """License texts and file headers; a text with an appendix also without it."""
+    for file in sorted(files("ratecast.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").removesuffix(".header"), file.read_text(encoding="utf-8")
+        yield name, text
+        terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        if appendix:
+            yield name, terms + end
+
+
 @lru_cache(1)
 def known_notices() -> tuple[zstandard.ZstdCompressor, list[Notice], dict[str, int]]:
     """Compressor without a dictionary, all notices, and a number for each of their words."""
     options = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
-    known = []
-    for name, notice, is_name in [*((k, n, True) for k, names in NAMES.items() for n in names), *((k, n, False) for k, n in NOTICES)]:
-        words = wording(notice)
+    known = [(k, wording(n), True) for k, names in NAMES.items() for n in names]
+    known += [(k, wording(n), False) for k, n in [*NOTICES, *whole_notices()]]
+    numbers = {w: k for k, w in enumerate(sorted({w for _, words, _ in known for w in words}), 1)}
+    notices = []
+    for name, words, is_name in known:
         # The compressor takes dictionaries from 8 bytes on.
         raw = zstandard.ZstdCompressionDict(" ".join(words).rjust(8).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         needed = {w for w in words if not is_loose(w)} or set(words) if is_name else set()
-        known.append(Notice(name, words, needed, is_name, zstandard.ZstdCompressor(dict_data=raw, **options)))
-    numbers = {w: k for k, w in enumerate(sorted({w for n in known for w in n.words}))}
-    return zstandard.ZstdCompressor(**options), known, numbers
+        notices.append(Notice(name, words, needed, is_name, np.array([numbers[w] for w in words]),
+                              zstandard.ZstdCompressor(dict_data=raw, **options)))
+    return zstandard.ZstdCompressor(**options), notices, numbers
+
+
+def triples(codes: np.ndarray) -> np.ndarray:
+    """One number for every three words in a row."""
+    return (codes[:-2] << 40) + (codes[1:-1] << 20) + codes[2:]
 
 
 def best_fits(notice: np.ndarray, words: np.ndarray, most: int) -> list[tuple[int, int, int]]:
@@ -132,78 +156,119 @@ def best_fits(notice: np.ndarray, words: np.ndarray, most: int) -> list[tuple[in
         cells = np.minimum.accumulate(after - along) + along
     changes, start = cells >> 32, cells & (one - 1)
     ends = np.flatnonzero(changes <= most)[::-1]
-    out: list[tuple[int, int, int]] = []
+    out, free = [], np.ones(len(words), dtype=bool)
     for end in ends[np.argsort(changes[ends], kind="stable")].tolist():
-        if all(end <= s or start[end] >= e for _, s, e in out):
+        if free[start[end]:end].all():
+            free[start[end]:end] = False
             out.append((int(changes[end]), int(start[end]), end))
     return out
 
 
-def differences(notice: list[str], words: list[str]) -> tuple[int, list[str]]:
-    """Number of changes, a replaced word counting once, and the words left out (-) and added (+)."""
-    count, out = 0, []
+def differences(notice: list[str], words: list[str]) -> tuple[int, int, list[str]]:
+    """Number of changes, a replaced word counting once, of the notice's words not found, and the words left out (-) and added (+)."""
+    count, lost, out = 0, 0, []
     for kind, a, b, c, d in difflib.SequenceMatcher(None, notice, words).get_opcodes():
         if kind != "equal":
-            count += max(b - a, d - c)
+            count, lost = count + max(b - a, d - c), lost + b - a
             out += [f"- {w}" for w in notice[a:b]] + [f"+ {w}" for w in words[c:d]]
-    return count, out
-
-
-def last_end(pattern: re.Pattern, text: str, start: int, end: int) -> int:
-    """End of the last match in a stretch of text, or its start."""
-    return max((m.end() for m in pattern.finditer(text, start, end)), default=start)
+    return count, lost, out
 
 
 def find_notices(text: str | None, tolerance: float = 0.15) -> list[dict]:
     """Notices of a whole text in order: license, character where the statement begins, share of bytes saved, word changes.
 
     A notice counts if its words stand in the text but for a share of
-    ``tolerance`` at most; in the name of a license one word like the version
-    may differ.  Equal savings go to the notice with fewer changes, then to
+    ``tolerance`` at most, whatever is added between them; in the name of a
+    license one word like the version may differ.  Terms added behind a notice
+    belong to its block.  Equal savings go to the notice with fewer changes, then to
     the longer one.
     """
     text = text or ""
     if not MARKERS.search(text):
         return []
     plain, known, numbers = known_notices()
-    found = [(m.start(), w) for m in re.finditer(r"\S+", text) if (w := m[0].lower().strip(MARKS))]
-    at, words = [a for a, _ in found], [w for _, w in found]
-    present, coded = set(words), np.array([numbers.get(w, -1) for w in words])
+    found = [(m.start(), m[0], w) for m in re.finditer(r"\S+", text) if (w := m[0].lower().strip(MARKS))]
+    at, written, words = [a for a, _, _ in found], [m for _, m, _ in found], [w for _, _, w in found]
+    starts = [0, *(m.end() for m in STARTS.finditer(text))]
+    present, coded = set(words), np.array([numbers.get(w, 0) for w in words], dtype=np.int64)
+    runs = np.unique(triples(coded))
 
     def declared(start: int) -> int | None:
         """Character of the word that makes the name at a place a notice."""
-        sentence = last_end(SENTENCE, text, max(0, at[start] - 300), at[start])
+        far = max(0, at[start] - 300)
+        sentence = max((m.end() for m in SENTENCE.finditer(text, far, at[start])), default=far)
         match = DECLARES.search(text, sentence, at[start])
         return match and match.start()
 
-    fits = []
+    def block_end(end: int) -> int:
+        """Word up to which added terms go on behind a notice, at most to the next one."""
+        k = bisect_left(fits, end, key=lambda f: f.start)
+        stop = fits[k].start if k < len(fits) else len(words)
+        limit, here = at[stop] if stop < len(words) else len(text), at[end - 1] + len(written[end - 1])
+        if not STARTS.match(text, here - 1) and not STARTS.match(text, here):
+            match = STARTS.search(text, here, limit)
+            after = match.end() if match else limit
+            if CHANGES.search(text[here:after]):
+                end = bisect_left(at, after)
+            here = after
+        while here < limit:
+            match = STARTS.search(text, here, limit)
+            after = match.end() if match else limit
+            if text[here:after].strip(MARKS + " \n\r\t"):
+                if not TERMS.search(text[here:after]):
+                    break
+                end = bisect_left(at, after)
+            here = after
+        return end
+
+    fits: list[Fit] = []
     for notice in known:
-        most = int(len(notice.words) > 1) if notice.is_name else int(tolerance * len(notice.words))
-        if notice.needed <= present and len(set(notice.words) - present) <= most:
-            for changes, start, end in best_fits(np.array([numbers[w] for w in notice.words]), coded, most):
-                if notice.is_name:
-                    changed = [c[2:] for c in differences(notice.words, words[start:end])[1]]
-                    # A name of one word can be a common word in small letters.
-                    if not all(map(is_loose, changed)) or declared(start) is None or (
-                            end - start == 1 and not re.match(r"\W*[A-Z]{2}|\W*[A-Z]\w+-", text[at[start]:at[start] + 20])):
-                        continue
-                fits.append(Fit(changes, start, end, notice))
-    out = []
-    while fits:
-        lead = max(fits, key=lambda f: (len(f.notice.words) - f.changes, -f.changes, -f.start))
-        block = words[lead.start:lead.end]
+        size = len(notice.words)
+        if not notice.needed <= present:
+            continue
+        if notice.is_name:
+            most = int(size > 1)
+        else:
+            # A changed word breaks three runs of three, so a notice within the tolerance keeps more than a third of them.
+            if 3 * np.isin(triples(notice.codes), runs).sum() < size - 2:
+                continue
+            most = size // 2
+        for changes, start, end in best_fits(notice.codes, coded, most):
+            _, lost, changed = differences(notice.words, words[start:end])
+            if notice.is_name:
+                # A name of one word can be a common word in small letters.
+                if not all(is_loose(c[2:]) for c in changed) or declared(start) is None or (
+                        end - start == 1 and not re.match(r"\W*[A-Z]{2}|\W*[A-Z]\w+-", written[start])):
+                    continue
+            elif lost > tolerance * size:
+                continue
+            fits.append(Fit(changes, start, end, notice))
+    fits.sort(key=lambda f: f.start)
+    groups, out, reach = [], [], 0
+    for fit in fits:
+        if fit.start >= reach:
+            groups.append(near := [])
+        near.append(fit)
+        reach = max(reach, fit.end)
+    while groups:
+        if not (near := groups.pop()):
+            continue
+        lead = max(near, key=lambda f: (len(f.notice.words) - f.changes, -f.changes, -f.start))
+        rivals = [f for f in near if f.start < lead.end and lead.start < f.end]
+        groups.append([f for f in near if f.end <= lead.start or f.start >= lead.end])
+        block = words[lead.start:block_end(lead.end)]
         raw = " ".join(block).encode("utf-8", "replace")
         size, ranked = len(plain.compress(raw)), []
-        for fit in fits:
-            if fit.start < lead.end and lead.start < fit.end:
-                count, changes = differences(fit.notice.words, block)
+        for fit in rivals:
+            # A name within a license text is no rival of the text.
+            if 2 * (fit.end - fit.start) >= lead.end - lead.start:
+                count, _, changes = differences(fit.notice.words, block)
                 saved = 1 - len(fit.notice.compressor.compress(raw)) / size
                 ranked.append((saved, count, -len(fit.notice.words), fit.notice.license, changes))
         best = max(r[0] for r in ranked)
         saved, _, _, name, changes = min((r for r in ranked if r[0] >= best - 0.1), key=lambda r: r[1:4])
         begin = declared(lead.start) if lead.notice.is_name else at[lead.start]
-        out.append((at[lead.start], {"license": name, "at": last_end(STARTS, text, 0, begin), "saved": saved, "changes": changes}))
-        fits = [f for f in fits if f.end <= lead.start or f.start >= lead.end]
+        out.append((at[lead.start], {"license": name, "at": starts[bisect_right(starts, begin) - 1], "saved": saved, "changes": changes}))
     return [notice for _, notice in sorted(out, key=lambda o: o[0])]
 
 

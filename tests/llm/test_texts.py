@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,22 @@ def test_license_notices_in_other_words():
     assert found("Released under a driving licence mit Freude. The MIT License is short.") == []
 
 
+def test_license_texts_to_their_end():
+    found = lambda text: [(n["license"], n["changes"]) for n in licenses.find_notices(f"Some prose.\n\n{text}\n\nMore prose.")]
+    folder = Path(licenses.__file__).parent / "license_texts"
+    for file in folder.iterdir():
+        assert found(file.read_text()) == [(file.name.removesuffix(".txt").removesuffix(".header"), [])]
+    clause = "The Software shall be used for Good, not Evil."
+    added = [f"+ {w}" for w in licenses.wording(clause)]
+    mit = (folder / "MIT.txt").read_text()
+    assert found(mit + clause) == found(mit.rstrip() + "\n\n" + clause) == [("MIT", added)]
+    [(name, changes)] = found(mit.replace("THE SOFTWARE IS", clause + "\n\nTHE SOFTWARE IS", 1))
+    assert name == "MIT" and len(changes) == len(added)
+    assert found(mit[:400]) == [("MIT", [])]
+    assert found("Licensed under the Apache License, Version 2.0 with LLVM exceptions.") == [("Apache-2.0", ["+ with", "+ llvm", "+ exceptions"])]
+    assert len(licenses.find_notices("Licensed under the MIT License.\n" * 3000)) == 3000
+
+
 def test_url_rules_and_model(spark):
     rows = [("http://WWW.Example.com/en/x?q#f", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
             ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
