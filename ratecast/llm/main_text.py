@@ -28,6 +28,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SECTIONS = {"article", "body", "div", "main", "section", "td"}
 NEVER_TEXT = set("""aside button datalist dialog footer form head iframe menu nav noscript object script select style svg
 template textarea title""".split())
+#: What can stand in a head; its end tag may be left out, so anything else ends it.
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Words in a class, id or role that mark what surrounds an article.
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
                     r"modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
@@ -54,7 +56,17 @@ class Lines(HTMLParser):
             self.lines.append((text, self.tags, self.state()[1]))
         self.parts, self.tags = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
+    def end_head(self) -> None:
+        self.end_line()
+        while self.open.pop()[0] != "head":
+            pass
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.in_head() and tag not in HEAD or tag == "body" and any(t == "head" for t, _, _ in self.open):
+            self.end_head()
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
@@ -73,7 +85,7 @@ class Lines(HTMLParser):
             self.sections += 1
             section = self.sections
         # Inline elements are often left open; only those that hide their text are followed.
-        if tag in BLOCKS or around and not self.state()[0]:
+        if tag in BLOCKS or around and not self.state()[0] or self.in_head():
             self.open.append((tag, around, section))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -91,6 +103,8 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.end_head()
         if not self.state()[0]:
             self.parts.append(data)
 

@@ -94,6 +94,14 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p>") == ""
 
 
+def test_main_text_without_end_of_head():
+    head = "<html><head><meta charset=utf-8><title>T</title><template><p>Not shown</p></template><style>p {}</style>"
+    for start in ("<body><p>", "<p>", "<b>", "<br>", "\n"):
+        assert main_text.main_text(f"{head}{start}Plain words.") == "Plain words."
+    assert main_text.main_text(f"{head}<noscript><body><p>Plain words.") == "Plain words."
+    assert main_text.main_text(f"{head}</head><body><p>Plain words.") == "Plain words."
+
+
 def test_repetition(spark, odd_docs):
     draw = random.Random(1)
     fresh = " ".join(f"w{draw.randrange(5000)}" for _ in range(400))
