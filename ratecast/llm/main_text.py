@@ -4,15 +4,19 @@ The page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a ratio of text to tags; menus and footers, made of
 many short links, have a low one, paragraphs a high one.  The ratios are
 smoothed with a Gaussian over neighbouring lines of the same section, so that
-one long line does not speak for a menu.  The lines of a section form a
-cluster, and the clusters that reach a share of the page's highest smoothed
-ratio are the main text, short lines included.  Text in elements that never hold it (scripts, forms, navigation,
-adverts, comments of readers) counts as tags without text.
+one long line does not speak for a menu.  The sections that reach a share of
+the page's highest smoothed ratio are the main text, short lines included.
+Where a page marks no article, paragraphs and headings may each have a section
+of their own; sections beside, around or within the main text then belong to
+its cluster unless they are mostly links.  Text in elements that never hold it
+(scripts, forms, navigation, adverts, comments of readers) counts as tags
+without text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,14 +42,19 @@ SPACE = re.compile(r"\s+")
 
 
 class Lines(HTMLParser):
-    """Lines of a page: text, tags, whether it can be main text, and its section."""
+    """Lines of a page: text, tags, and section; and for each section the one around it and its characters in links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []      # tag, surrounds the article, section
         self.parts: list[str] = []
-        self.tags = self.sections = 0
+        self.tags = 0
+        self.around = [0]                                # section around each section
+        self.marked: set[int] = set()                    # sections that are an article or main
+        self.headed: set[int] = set()                    # sections with the heading of the page
+        self.linked = [0]
+        self.in_link = False
 
     def state(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
@@ -70,6 +79,8 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -82,8 +93,13 @@ class Lines(HTMLParser):
         around = around or tag in NEVER_TEXT or tag == "header" and not inside or (
             tag not in ("html", "body", "article", "main") and bool(named and AROUND.search(named)))
         if tag in SECTIONS and not inside:
-            self.sections += 1
-            section = self.sections
+            self.around.append(section)
+            self.linked.append(0)
+            section = len(self.around) - 1
+            if tag in ("article", "main"):
+                self.marked.add(section)
+        if tag == "h1":
+            self.headed.add(section)
         # Inline elements are often left open; only those that hide their text are followed.
         if tag in BLOCKS or around and not self.state()[0] or self.in_head():
             self.open.append((tag, around, section))
@@ -97,6 +113,8 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
@@ -107,13 +125,39 @@ class Lines(HTMLParser):
             self.end_head()
         if not self.state()[0]:
             self.parts.append(data)
+            if self.in_link:
+                self.linked[self.state()[1]] += len(SPACE.sub("", data))
+
+
+def with_neighbours(page: Lines, chosen: set[int]) -> set[int]:
+    """The chosen sections and, where none is a marked article, those beside, around and within them and the page's heading.
+
+    Sections that are mostly links are left out.
+    """
+    if chosen & page.marked:
+        return chosen
+    size, inner = Counter(), Counter(page.around[1:])
+    for text, _, section in page.lines:
+        size[section] += len(SPACE.sub("", text))
+
+    def parent(section: int) -> int:
+        """Section around this one, past wrappers that hold nothing else."""
+        outer = page.around[section]
+        while outer and not size[outer] and inner[outer] == 1:
+            outer = page.around[outer]
+        return outer
+
+    holders = {parent(s) for s in chosen}
+    near = {s for s in size if size[s] and (s in holders | page.headed or parent(s) in holders | chosen)}
+    return chosen | {s for s in near if s not in page.marked and 2 * page.linked[s] <= size[s]}
 
 
 def main_text(html: str | None, spread: float = 2.0, share: float = 0.2) -> str:
     """Blocks of the main text, one a line; empty for a page without any.
 
     ``spread`` is the standard deviation of the smoothing in lines, ``share``
-    the part of the page's highest smoothed ratio that a section must reach.
+    the part of the page's highest smoothed ratio that a section must reach to
+    be main text by itself.
     """
     parser = Lines()
     parser.feed(html or "")
@@ -131,7 +175,8 @@ def main_text(html: str | None, spread: float = 2.0, share: float = 0.2) -> str:
         weight = np.convolve(np.ones(len(ratio)), bell)[reach:reach + len(ratio)]
         best[section] = (np.convolve(ratio, bell)[reach:reach + len(ratio)] / weight).max()
     enough = share * max(best.values())
-    return "\n".join(text for text, _, section in parser.lines if text and best[section] >= enough)
+    chosen = with_neighbours(parser, {section for section, ratio in best.items() if ratio >= enough})
+    return "\n".join(text for text, _, section in parser.lines if text and section in chosen)
 
 
 def page_text(html: Column) -> Column:

@@ -102,6 +102,21 @@ def test_main_text_without_end_of_head():
     assert main_text.main_text(f"{head}</head><body><p>Plain words.") == "Plain words."
 
 
+def test_main_text_of_pages_built_from_divs():
+    long, menu = ("Plain words. " * 30).strip(), "<div>" + "<a href=/x>Go</a> " * 9 + "</div>"
+    blocks = ["Title", long, "A short one.", "Yes.", "No.", "So it went on.", "Why?", "Because.", "Indeed.", long, "The end."]
+    for before, after in [("<div>", "</div>"), ("<div><p>", "</p></div>"), ("<div><div><p>", "</p></div></div>"),
+                          ("<section><div>", "</div></section>"), ("<table><tr><td>", "</td></tr></table>")]:
+        body = "".join(before + b + after for b in blocks)
+        assert main_text.main_text(f"<body>{menu}<div>{body}</div>{menu}</body>") == "\n".join(blocks)
+        assert main_text.main_text(f"<body>{menu}{body}{menu}</body>") == "\n".join(blocks)
+    assert main_text.main_text(f"<div>{long}<div>A quote.</div>{long}</div>") == f"{long}\nA quote.\n{long}"
+    assert main_text.main_text(f"<div>A lead.<div>{long}</div></div>{menu}") == f"A lead.\n{long}"
+    # The heading stands beside the wrapper of the paragraphs.
+    body = "".join(f"<div><p>{b}</p></div>" for b in blocks[1:])
+    assert main_text.main_text(f"<body>{menu}<div><div><h1>Title</h1></div><div>{body}</div></div></body>") == "\n".join(blocks)
+
+
 def test_repetition(spark, odd_docs):
     draw = random.Random(1)
     fresh = " ".join(f"w{draw.randrange(5000)}" for _ in range(400))
