@@ -169,10 +169,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     limit_batches(spark)
     prints = stored(spark, docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                        fingerprint(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
-    nodes = prints.groupBy("fp").agg(F.min("id").alias("node"))
-    links = link_fingerprints(nodes.filter("node is not null"), max_bits)
-    found = connected_components(spark, links)
-    groups = nodes.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    lowest = prints.groupBy("fp").agg(F.min("id").alias("low"))
+    # The fingerprint itself is the node: a repeated id would tie its different texts together.
+    links = link_fingerprints(lowest.filter("low is not null").select(F.col("fp").alias("node"), "fp"), max_bits)
+    found = connected_components(spark, links).withColumnRenamed("node", "fp")
+    heads = found.join(lowest, "fp").groupBy("component").agg(F.min("low").alias("head"))
+    groups = (lowest.join(found.join(heads, "component").select("fp", "head"), "fp", "left")
+              .select("fp", F.coalesce("head", "low").alias("component_id")))
     return (prints.join(groups, "fp", "left")
             .select(F.col("id").alias(id_col), "text_hash", F.col("fp").alias("fingerprint"),
                     F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
