@@ -40,7 +40,7 @@ def windows_of(text: str | None, size: int) -> set[bytes]:
 
 
 def benchmark_windows(spark: SparkSession, items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """(item, window): the different windows of every item with an id, ids as text."""
+    """(item, window): the different windows of every item, ids as text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,10 +48,10 @@ def benchmark_windows(spark: SparkSession, items: DataFrame, id_col: str, text_c
                 found = sorted(windows_of(text.as_py(), size))
                 for at in range(0, len(found), 10_000):
                     part = found[at:at + 10_000]
-                    yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(part)), pa.array(part, pa.binary())],
+                    yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(part), pa.string()), pa.array(part, pa.binary())],
                                                      ["item", "window"])
 
-    chosen = items.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("string")).filter("item is not null")
+    chosen = items.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("string"))
     return stored(spark, chosen.mapInArrow(cut, "item string, window binary").distinct(), "benchmark-windows")
 
 
@@ -78,7 +78,7 @@ def prefix_index(windows: list[tuple[str, bytes]], often: dict[bytes, int]) -> d
     for window, owners in items.items():
         words = window.split()
         rarest = min(range(len(words)), key=lambda k: (often.get(words[k], 0), words[k], k))
-        index[words[rarest]].append((rarest, len(words), words, sorted(owners)))
+        index[words[rarest]].append((rarest, len(words), words, sorted(o for o in owners if o is not None)))
     return dict(index)
 
 
@@ -130,6 +130,7 @@ def find_benchmark(spark: SparkSession, docs: DataFrame, items: DataFrame, text_
                    block_windows: int = 200_000) -> DataFrame:
     """The documents with a struct column ``out``: n_words, spans (covered word ranges) and items.
 
+    Passages of items without an id are found too, but name no item.
     Rows and other columns stay as they are, repeated and null ones included;
     a null or empty text has no words and no hits, as has every text when the
     benchmark has no words.  At most ``block_windows`` windows are held by a

@@ -66,13 +66,14 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_benchmark_windows_match_brute_force(spark, odd_docs):
     items = spark.createDataFrame([
         (1, "Alpha, beta; gamma delta epsilon zeta eta theta iota kappa lambda mu"), (2, "one"), (3, None), (4, ""),
-        (5, "a a a a a a a a a a a"), (6, "rho sigma tau upsilon never seen words in this item"), (None, "one")], "item_id int, text string")
+        (5, "a a a a a a a a a a a"), (6, "rho sigma tau upsilon never seen words in this item"), (None, "one"),
+        (None, "no id here")], "item_id int, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = {}
-    for r in items.filter("item_id is not null").collect():
+    for r in items.collect():
         words = word.findall((r["text"] or "").translate(AZ))
         for k in range(max(1, len(words) - 9)) if words else []:
-            windows.setdefault(tuple(words[k:k + 10]), set()).add(str(r["item_id"]))
+            windows.setdefault(tuple(words[k:k + 10]), set()).update([str(r["item_id"])] if r["item_id"] is not None else [])
     for block in (200_000, 2):
         for r in decontamination.find_benchmark(spark, odd_docs, items, out="_found", block_windows=block).collect():
             words, hit, owners = word.findall((r["text"] or "").translate(AZ)), set(), set()
