@@ -78,6 +78,12 @@ def checkin_totals(checkins: DataFrame) -> DataFrame:
     return checkins.select("business_id", map_total(F.col("time")).alias("checkin"))
 
 
+#: Every candidate feature, as named in the wide table.
+CANDIDATES = ["business_stars", "business_review_count", "business_is_open", "user_average_stars", "user_review_count",
+              "useful_only", "votes", "elite_20", "friends_20", "elite_tokens", "friend_tokens", "yelping_since",
+              "compliment_funny", "fans", "checkin"]
+
+
 def wide_features(pairs: DataFrame, business: DataFrame, users: DataFrame, checkins: DataFrame) -> DataFrame:
     """Every candidate feature, un-imputed, for each pair (label kept if present)."""
     extra = [c for c in pairs.columns if c not in KEYS]
@@ -89,10 +95,7 @@ def wide_features(pairs: DataFrame, business: DataFrame, users: DataFrame, check
     c = checkin_totals(checkins)
     # One join on the business, so that a business with a large share of the pairs can be split over tasks.
     joined = pairs.join(b.join(c, "business_id", "full"), "business_id", "left").join(u, "user_id", "left")
-    numeric = ["business_stars", "business_review_count", "business_is_open", "user_average_stars",
-               "user_review_count", "useful_only", "votes", "elite_20", "friends_20", "elite_tokens",
-               "friend_tokens", "yelping_since", "compliment_funny", "fans", "checkin"]
-    return joined.select(*KEYS, *[F.col(n).cast("double").alias(n) for n in numeric], *extra)
+    return joined.select(*KEYS, *[F.col(n).cast("double").alias(n) for n in CANDIDATES], *extra)
 
 
 def select_feature_set(wide: DataFrame, feature_set: str = "final") -> DataFrame:

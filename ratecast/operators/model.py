@@ -1,20 +1,11 @@
-"""Boosted regression trees for star prediction, with resumable training.
-
-The model is squared-error gradient boosting of depth-limited regression
-trees (MLlib ``GBTRegressor``), fitted on a feature table and applied to
-another one.  Training is distributed: each tree level is one aggregation
-over the partitions of the feature table.
-
-Resumable training.  A long fit (600 trees) is cut into chunks of
-``chunk_trees`` trees.  Chunk c is fitted on the residual of chunks 0..c-1
-and saved under the model folder with a completion marker; the running
-offset is checkpointed after each chunk so that a lost executor does not
-replay the whole fit.  A later call with the same inputs loads the finished
-chunks and fits only the missing ones, so a stopped fit resumes instead of
-starting over.  The model folder is named by the version of its inputs and
-the settings, so a changed input never reuses a stale model.
-
-The prediction of the model is the sum of its chunks' predictions.
+"""Star predictions from boosted regression trees, with resumable training.
+
+:mod:`ratecast.operators.boosting` grows the trees; this module keeps tables,
+progress and models in the work folder and applies fitted models to tables.
+
+A long fit (600 trees) saves its trees in chunks.  The model folder is named
+by the version of its inputs and the settings, so a stopped fit resumes from
+its last finished chunk and a changed input never meets a stale model.
 """
 
 from __future__ import annotations
@@ -22,35 +13,20 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import clamp
+from ratecast.operators import boosting
+from ratecast.operators.boosting import TreeSettings
 from ratecast.session import path_exists, read_text, stable_dir, write_text
 
 KEYS = ["user_id", "business_id"]
-#: Training rows in a partition; each tree level is a short task for each of them.
-ROWS_PER_PARTITION = 50_000
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    trees: int = 600
-    depth: int = 5
-    seed: int = 100
-    step_size: float = 0.05
-    chunk_trees: int = 100
-    min_gain: float = 0.0
-
-    def key(self) -> str:
-        return f"t{self.trees}-d{self.depth}-s{self.seed}-lr{self.step_size}-c{self.chunk_trees}-g{self.min_gain}"
+#: Training rows in a partition at most; small tables are spread over the cores.
+ROWS_PER_PARTITION = 20_000
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -88,89 +64,108 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str, version: str |
     return spark.read.parquet(path)
 
 
-def arrange_for_training(df: DataFrame) -> DataFrame:
-    """Deal the rows to partitions by pair, ``ROWS_PER_PARTITION`` each on average, in order.
-
-    Split candidates and sums depend on how rows are partitioned, so the
-    partitions follow from the rows alone, never from the machine.
-    """
-    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
-    keys = [k for k in KEYS if k in df.columns]
-    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
-
-
 class BoostedTrees:
-    """A fitted chunked booster: the sum of GBT chunk models."""
+    """Fitted trees over named features.
 
-    def __init__(self, features: list[str], chunks: list[GBTRegressionModel], path: str | None = None):
-        self.features = features
-        self.chunks = chunks
-        self.path = path
+    The output is ``base`` plus one leaf value per tree.  A row goes to a
+    node's second child if its value lies above the threshold; a missing value
+    never does.
+    """
 
-    @property
-    def trees(self) -> int:
-        return sum(len(m.trees) for m in self.chunks)
+    def __init__(self, features: list[str], edges: dict[str, list[float]], base: int, trees: list[boosting.Tree],
+                 path: str | None = None):
+        self.features, self.base, self.path, self.trees = features, base, path, len(trees)
+        cuts = np.array([[*edges[f], *[np.inf] * (boosting.BINS + 1 - len(edges[f]))] for f in features])
+        self._feature = [t.feature for t in trees]
+        self._threshold = [cuts[t.feature, t.cut] for t in trees]
+        self._leaf = [t.leaf for t in trees]
+
+    def values(self, table: np.ndarray) -> np.ndarray:
+        """Model output for rows of feature values."""
+        rows, out = np.arange(len(table)), np.full(len(table), self.base, np.int64)
+        for feature, threshold, leaf in zip(self._feature, self._threshold, self._leaf):
+            node = np.zeros(len(table), np.int64)
+            while node.size and node[0] < len(feature):
+                node = 2 * node + 1 + (table[rows, feature[node]] > threshold[node])
+            out += leaf[node - len(feature)]
+        return out * boosting.UNIT
+
+    def output(self) -> Column:
+        """The unclamped model output as a column over a table with the features."""
+        @F.pandas_udf("double")
+        def score(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(self.values(rows.to_numpy(float)))
+
+        return score(F.struct(*[F.col(f).cast("double").alias(f) for f in self.features]))
 
     def raw(self, table: DataFrame, out: str = "raw") -> DataFrame:
         """The table with the unclamped model output in column ``out``."""
-        vec = VectorAssembler(inputCols=self.features, outputCol="_features", handleInvalid="keep").transform(table)
-        total = F.lit(0.0)
-        for k, m in enumerate(self.chunks):
-            col = f"_p{k}"
-            vec = m.copy().setFeaturesCol("_features").setPredictionCol(col).transform(vec)
-            total = total + F.col(col)
-        keep = [c for c in table.columns]
-        return vec.select(*keep, total.alias(out))
+        return table.withColumn(out, self.output())
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "BoostedTrees":
         meta = json.loads(read_text(spark, path + "/model.json"))
-        chunks = [GBTRegressionModel.load(read_text(spark, f"{path}/chunk-{c:03d}.done").strip())
-                  for c in range(meta["chunks"])]
-        return BoostedTrees(meta["features"], chunks, path)
+        return BoostedTrees(meta["features"], meta["edges"], meta["base"], _saved_trees(spark, path), path)
 
 
-def fit_boosted_trees(spark: SparkSession, train: DataFrame, features: list[str], label: str = "stars",
-                      settings: TreeSettings = TreeSettings(), name: str = "model",
-                      version: str | None = None) -> BoostedTrees:
-    """Fit (or resume, or load) the chunked booster on a persisted training table.
+def _save_trees(spark: SparkSession, path: str, trees: list[boosting.Tree]) -> None:
+    """Add a chunk of trees; its marker, written last, names the file."""
+    chunk = 0
+    while path_exists(spark, f"{path}/chunk-{chunk:03d}.done"):
+        chunk += 1
+    file = f"{path}/chunk-{chunk:03d}-{uuid.uuid4().hex[:12]}.json"
+    write_text(spark, file, json.dumps([[x.tolist() for x in tree] for tree in trees]))
+    write_text(spark, f"{path}/chunk-{chunk:03d}.done", file)
+
+
+def _saved_trees(spark: SparkSession, path: str) -> list[boosting.Tree]:
+    trees, chunk = [], 0
+    while path_exists(spark, marker := f"{path}/chunk-{chunk:03d}.done"):
+        saved = json.loads(read_text(spark, read_text(spark, marker).strip()))
+        trees += [boosting.Tree(*map(np.array, tree)) for tree in saved]
+        chunk += 1
+    return trees
+
+
+def _training_blocks(spark: SparkSession, table: DataFrame, features: list[str], label: str, seed: int, name: str,
+                     version: str, fold: str | None = None) -> tuple[DataFrame, dict]:
+    """The binned rows of a stored table, themselves stored, and the edges of the bins."""
+    edges = boosting.bin_edges(table, features)
+    rows = table.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION), min(spark.sparkContext.defaultParallelism, rows // 3000))
+    blocks = boosting.binned_blocks(table.repartition(parts), features, edges, label, seed, fold)
+    return persist_table(spark, blocks, f"bins-{name}-s{seed}-p{parts}", version), edges
+
+
+def fit_together(spark: SparkSession, train: DataFrame, feature_sets: dict[str, list[str]], label: str = "stars",
+                 settings: TreeSettings = TreeSettings(), table_name: str = "model",
+                 version: str | None = None) -> dict[str, BoostedTrees]:
+    """Fit (or resume, or load) one model for each named list of features, all in the same passes over the table.
 
-    ``version`` names the inputs of the table; with the feature set's name and
-    the settings it names the model, so a stopped fit resumes however the
-    table was partitioned.
+    ``version`` names the inputs of the table; by default the table's content does.
     """
+    features = sorted({f for names in feature_sets.values() for f in names})
     table = persist_table(spark, train.select(*[c for c in train.columns if c in KEYS], *features, label),
-                          f"train-{name}", version)
-    path = stable_dir(spark, "models", f"{name}-{settings.key()}-p{ROWS_PER_PARTITION}-{version or fingerprint(table)}")
-    if path_exists(spark, path + "/model.json"):
-        return BoostedTrees.load(spark, path)
-    vec = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-           .transform(arrange_for_training(table))
-           .select("_features", F.col(label).cast("double").alias("_label")))
-    current = vec.withColumn("_offset", F.lit(0.0))
-    n_chunks = max(1, -(-settings.trees // settings.chunk_trees))
-    chunks = []
-    for c in range(n_chunks):
-        marker = f"{path}/chunk-{c:03d}.done"
-        n_trees = min(settings.chunk_trees, settings.trees - c * settings.chunk_trees)
-        if path_exists(spark, marker):
-            model = GBTRegressionModel.load(read_text(spark, marker).strip())
-        else:
-            residual = current.select("_features", (F.col("_label") - F.col("_offset")).alias("_residual"))
-            model = GBTRegressor(featuresCol="_features", labelCol="_residual", maxIter=n_trees,
-                                 maxDepth=settings.depth, seed=settings.seed, stepSize=settings.step_size,
-                                 minInfoGain=settings.min_gain, lossType="squared",
-                                 checkpointInterval=10).fit(residual)
-            chunk_path = f"{path}/chunk-{c:03d}-{uuid.uuid4().hex[:12]}"
-            model.save(chunk_path)
-            write_text(spark, marker, chunk_path)
-        chunks.append(model)
-        if c + 1 < n_chunks:
-            scored = model.copy().setFeaturesCol("_features").setPredictionCol("_p").transform(current)
-            current = scored.select("_features", "_label", (F.col("_offset") + F.col("_p")).alias("_offset"))
-            current = current.checkpoint()
-    write_text(spark, path + "/model.json", json.dumps({"features": features, "chunks": n_chunks}))
-    return BoostedTrees(features, chunks, path)
+                          f"train-{table_name}", version)
+    version = version or fingerprint(table)
+    paths = {name: stable_dir(spark, "models", f"{name}-{settings.key()}-{version}") for name in feature_sets}
+    missing = [name for name, path in paths.items() if not path_exists(spark, path + "/model.json")]
+    if missing:
+        blocks, edges = _training_blocks(spark, table, features, label, settings.seed, table_name, version)
+        base = round(table.agg(F.avg(label)).first()[0] / boosting.UNIT)
+        models = [boosting.Model(feature_sets[name], settings, base=base, trees=_saved_trees(spark, paths[name])) for name in missing]
+        boosting.boost(blocks, features, models, lambda k, trees: _save_trees(spark, paths[missing[k]], trees))
+        for name, fitted in zip(missing, models):
+            write_text(spark, paths[name] + "/model.json", json.dumps(
+                {"features": fitted.features, "edges": {f: edges[f] for f in fitted.features}, "base": base}))
+    return {name: BoostedTrees.load(spark, path) for name, path in paths.items()}
+
+
+def fit_boosted_trees(spark: SparkSession, train: DataFrame, features: list[str], label: str = "stars",
+                      settings: TreeSettings = TreeSettings(), name: str = "model",
+                      version: str | None = None) -> BoostedTrees:
+    """Fit (or resume, or load) one model."""
+    return fit_together(spark, train, {name: features}, label, settings, name, version)[name]
 
 
 def predict(model: BoostedTrees, table: DataFrame) -> DataFrame:
@@ -196,38 +191,36 @@ def fold_column(df: DataFrame, folds: int = 5) -> DataFrame:
     return df.withColumn("_fold", F.pmod(F.xxhash64(*[F.col(k) for k in KEYS]), F.lit(folds)).cast("int"))
 
 
-def tune(spark: SparkSession, train: DataFrame, features: list[str], grid: list[tuple[int, int, float]],
-         folds: int = 5, seed: int = 100, parallelism: int = 4, label: str = "stars", name: str = "tuning"):
-    """Cross-validated RMSE per (trees, depth, min_gain); refit and save the best.
+def cross_validate(spark: SparkSession, train: DataFrame, features: list[str], grid: list[TreeSettings],
+                   folds: int = 5, label: str = "stars", name: str = "tuning", version: str | None = None) -> DataFrame:
+    """(setting, fold, n, sse, label_variance): errors of each setting on the fold that it did not see.
 
-    Returns (scores DataFrame, best model, saved path).  The grid is sorted
-    by trees, depth and min_gain, so the first lowest score (the one chosen)
-    has the fewest trees, then the smallest depth.
+    ``setting`` is the place in the grid.  The models of all settings and folds grow side by side.
+    """
+    table = persist_table(spark, fold_column(train.select(*KEYS, *features, label), folds), f"tune-{name}", version)
+    blocks, _ = _training_blocks(spark, table, features, label, grid[0].seed, f"tune-{name}", version or fingerprint(table), "_fold")
+    sums = {r["_fold"]: r for r in table.groupBy("_fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("sum"), F.var_pop(label).alias("variance")).collect()}
+    n, total = sum(r["n"] for r in sums.values()), sum(r["sum"] for r in sums.values())
+    cases = [(k, fold) for k in range(len(grid)) for fold in sums if n > sums[fold]["n"]]
+    models = [boosting.Model(features, grid[k], fold, round((total - sums[fold]["sum"]) / (n - sums[fold]["n"]) / boosting.UNIT))
+              for k, fold in cases]
+    errors = boosting.boost(blocks, features, models)
+    rows = [(k, fold, int(errors[m, fold, 0]), float(errors[m, fold, 1]), float(sums[fold]["variance"]))
+            for m, (k, fold) in enumerate(cases)]
+    return spark.createDataFrame(rows, "setting int, fold int, n bigint, sse double, label_variance double")
+
+
+def tune(spark: SparkSession, train: DataFrame, features: list[str], grid: list[TreeSettings], score: Column,
+         highest: bool = False, folds: int = 5, label: str = "stars", name: str = "tuning",
+         version: str | None = None) -> tuple[list[float], int, BoostedTrees]:
+    """(score of each setting, place of the best, its model fitted on all rows and saved).
+
+    ``score`` is taken for each fold from the columns of :func:`cross_validate`
+    and averaged.  Of equal scores the first in the grid wins.
     """
-    grid = sorted(grid)
-    table = persist_table(spark, fold_column(train.select(*KEYS, *features, label), folds), f"tune-{name}")
-    data = (VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-            .transform(arrange_for_training(table))
-            .select("_features", F.col(label).cast("double").alias("_label"), "_fold"))
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_label", seed=seed, lossType="squared",
-                       checkpointInterval=10)
-    maps = []
-    for trees, depth, gain in grid:
-        maps.append({gbt.maxIter: trees, gbt.maxDepth: depth, gbt.minInfoGain: gain})
-    evaluator = RegressionEvaluator(labelCol="_label", predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps, evaluator=evaluator, foldCol="_fold",
-                        numFolds=folds, parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = min(range(len(grid)), key=lambda k: (metrics[k], k))
-    path = stable_dir(spark, "models", f"{name}-best-{uuid.uuid4().hex[:12]}")
-    cv_model.bestModel.save(path)
-    rows = [(int(t), int(d), float(g), float(metrics[k]), k == best) for k, (t, d, g) in enumerate(grid)]
-    scores = spark.createDataFrame(rows, "trees bigint, depth bigint, min_gain double, cv_rmse double, chosen boolean")
-    return scores, cv_model.bestModel, path
-
-
-def fit_many(jobs: list, parallelism: int = 4) -> list:
-    """Run independent fits concurrently (Spark schedules their jobs side by side)."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda job: job(), jobs))
+    errors = cross_validate(spark, train, features, grid, folds, label, name, version)
+    means = {r["setting"]: r["score"] for r in errors.groupBy("setting").agg(F.avg(score).alias("score")).collect()}
+    scores = [means[k] for k in range(len(grid))]
+    best = scores.index(max(scores) if highest else min(scores))
+    return scores, best, fit_boosted_trees(spark, train, features, label, grid[best], f"{name}-best", version)

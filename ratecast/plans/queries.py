@@ -23,6 +23,8 @@ KEYS = ["user_id", "business_id"]
 FLAG_KEYS = ["BikeRacks", "AcceptsCards", "KidFriendly", "PatioSeating", "TakeoutOffered", "TvOnSite",
              "PetsWelcome", "AppointmentOnly", "ServesAlcohol"]
 FINAL_TREES = model.TreeSettings()
+#: For searches over models of few trees: each tree sees all rows and takes a longer step.
+SHORT_FIT = {"step_size": 0.2, "trees_per_round": 1, "row_share": 1.0}
 CF_WEIGHT = 0.1
 
 _models: dict = {}
@@ -451,30 +453,54 @@ def tree_model_predict(spark, data_dir):
     return _tree_predictions(spark, _t(spark, data_dir)).select(*KEYS, "prediction")
 
 
-def model_tuning(spark, data_dir, grid=((20, 3, 0.0), (20, 5, 0.0), (40, 5, 0.0), (40, 5, 0.001)),
-                 parallelism: int = 4):
+def _tuning_table(spark, t: Tables) -> DataFrame:
+    return model.persist_table(spark, _train_table(t), "train-final", t.version())
+
+
+def model_tuning(spark, data_dir, grid=((20, 3, 0.0), (20, 5, 0.0), (40, 5, 0.0), (40, 5, 0.001))):
     """Five-fold CV of (trees, depth, min_gain) by RMSE; the best is refitted and saved."""
-    table = model.persist_table(spark, _train_table(_t(spark, data_dir)), "train-final", _t(spark, data_dir).version())
-    scores, _, _ = model.tune(spark, table, features.FINAL_FEATURES, list(grid), parallelism=parallelism)
-    return scores
-
-
-def feature_trials(spark, data_dir, parallelism: int = 9):
-    """Hold-out RMSE of the 600-tree model on each of the nine feature sets."""
-    t = _t(spark, data_dir)
-    sets = list(features.FEATURE_SETS)
-    model.fit_many([lambda s=s: _fitted(spark, t, s) for s in sets], parallelism)
-    truth = t.truth_rows()
-    parts = []
-    for s in sets:
-        scored = evaluate.scored_rows(truth, _tree_predictions(spark, t, s))
-        parts.append(evaluate.rmse(scored).select(
-            F.lit(s).alias("feature_set"), F.lit(len(features.FEATURE_SETS[s])).cast("bigint").alias("n_features"),
-            "rmse"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = _t(spark, data_dir)
+    # Fewer trees, then smaller depth, first: the first of equal scores is chosen.
+    grid = sorted(grid)
+    settings = [model.TreeSettings(trees=n, depth=depth, min_gain=gain, **SHORT_FIT) for n, depth, gain in grid]
+    scores, best, _ = model.tune(spark, _tuning_table(spark, t), features.FINAL_FEATURES, settings,
+                                 F.sqrt(F.col("sse") / F.col("n")), name="settings", version=t.version())
+    rows = [(*setting, scores[k], k == best) for k, setting in enumerate(grid)]
+    return spark.createDataFrame(rows, "trees bigint, depth bigint, min_gain double, cv_rmse double, chosen boolean")
+
+
+def l1_penalty_search(spark, data_dir, penalties=(0.01, 0.1, 1.0, 10.0), trees: int = 40):
+    """Five-fold search of the L1 penalty on leaf values, by the share of variance explained; the best is refitted and saved."""
+    t = _t(spark, data_dir)
+    penalties = sorted(penalties)
+    settings = [model.TreeSettings(trees=trees, l1=penalty, **SHORT_FIT) for penalty in penalties]
+    scores, best, _ = model.tune(spark, _tuning_table(spark, t), features.FINAL_FEATURES, settings,
+                                 1 - F.col("sse") / (F.col("n") * F.col("label_variance")), highest=True, name="l1",
+                                 version=t.version())
+    return spark.createDataFrame([(penalty, scores[k], k == best) for k, penalty in enumerate(penalties)],
+                                 "alpha double, cv_r2 double, best boolean")
+
+
+def feature_trials(spark, data_dir, settings: model.TreeSettings = FINAL_TREES):
+    """Hold-out RMSE of the 600-tree model on each of the nine feature sets.
+
+    All nine models are fitted in the same passes over one table that holds
+    every candidate feature, and score the hold-out rows in one pass.
+    """
+    t = _t(spark, data_dir)
+    sets = {f"trial-{s}": [column for _, column in spec] for s, spec in features.FEATURE_SETS.items()}
+
+    def candidates(pairs):
+        wide = features.wide_features(pairs, t.business(), t.users(), t.checkins())
+        return features.impute_means(wide, features.CANDIDATES, features.column_means(wide, features.CANDIDATES))
+
+    fitted = model.fit_together(spark, candidates(t.ratings()), sets, settings=settings, table_name="candidates", version=t.version())
+    scored = candidates(t.requests()).select(*KEYS, *[clamp(m.output()).alias(name) for name, m in fitted.items()])
+    errors = t.truth_rows().join(scored, KEYS).agg(
+        *[F.sqrt(F.avg((F.col(f"`{name}`") - F.col("stars")) ** 2)).alias(name) for name in sets])
+    return errors.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("feature_set"), F.lit(len(spec)).cast("bigint").alias("n_features"),
+                 F.col(f"`trial-{s}`").alias("rmse")) for s, spec in features.FEATURE_SETS.items()])))
 
 
 def clamp_predictions(df: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ from ratecast.plans import queries as q
 from ratecast.plans.tables import Tables
 
 
+SMALL = model.TreeSettings(trees=4, depth=2, chunk_trees=2, step_size=0.3)
+
+
 @pytest.fixture(scope="module", autouse=True)
 def small_trees():
     """The analyses with 4 trees in place of 600; their rules do not depend on the number."""
-    fitted, settings = q._fitted, model.TreeSettings(trees=4, depth=2, chunk_trees=2, step_size=0.3)
+    fitted = q._fitted
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(q, "_fitted", lambda spark, t, feature_set="final": fitted(spark, t, feature_set, settings))
+        patch.setattr(q, "_fitted", lambda spark, t, feature_set="final": fitted(spark, t, feature_set, SMALL))
         yield
 
 
@@ -87,11 +90,33 @@ def test_weight_search_marks_the_lowest_error(spark, sf0001):
 
 
 def test_feature_trials_report_every_set(spark, sf0001):
-    rows = {r["feature_set"]: r for r in q.feature_trials(spark, sf0001).collect()}
+    rows = {r["feature_set"]: r for r in q.feature_trials(spark, sf0001, SMALL).collect()}
     assert {s: r["n_features"] for s, r in rows.items()} == {s: len(f) for s, f in features.FEATURE_SETS.items()}
     assert len(rows) == 9 and all(0 < r["rmse"] < 4 for r in rows.values())
 
 
+def test_searches_choose_the_best_setting(spark, sf0001):
+    rows = q.model_tuning(spark, sf0001, grid=((4, 2, 0.0), (2, 2, 0.0), (2, 1, 1000.0))).collect()
+    assert sorted((r["trees"], r["depth"], r["min_gain"]) for r in rows) == [(2, 1, 1000.0), (2, 2, 0.0), (4, 2, 0.0)]
+    assert [r["cv_rmse"] for r in rows if r["chosen"]] == [min(r["cv_rmse"] for r in rows)]
+    rows = q.l1_penalty_search(spark, sf0001, trees=2).collect()
+    assert [r["alpha"] for r in rows] == [0.01, 0.1, 1.0, 10.0]
+    assert [r["cv_r2"] for r in rows if r["best"]] == [max(r["cv_r2"] for r in rows)] and all(r["cv_r2"] <= 1 for r in rows)
+
+
+def test_hybrid_reports_agree_with_the_blend(spark, sf0001, blend, item_cf):
+    truth = [(r["user_id"], r["business_id"], r["stars"]) for r in Tables(spark, sf0001).truth_rows().collect()]
+    errors = [(blend[u, b]["prediction"] - stars) ** 2 for u, b, stars in truth]
+    report = q.hybrid_holdout_report(spark, sf0001).first()
+    assert report["rmse"] == pytest.approx((sum(errors) / len(errors)) ** 0.5)
+    by_route = {r["route"]: r for r in q.hybrid_rmse_by_route(spark, sf0001).collect()}
+    for route, r in by_route.items():
+        part = [e for e, (u, b, _) in zip(errors, truth) if item_cf[u, b]["route"] == route]
+        assert r["rows"] == len(part) and r["rmse"] == pytest.approx((sum(part) / len(part)) ** 0.5)
+    spread = {r["series"]: r for r in q.hybrid_spread_report(spark, sf0001).collect()}
+    assert spread["hybrid"]["mean"] == pytest.approx(sum(blend[u, b]["prediction"] for u, b, _ in truth) / len(truth))
+
+
 def test_views_hold_every_rating_once(spark, sf0001):
     ratings = {(r["user_id"], r["business_id"]): r["stars"] for r in Tables(spark, sf0001).ratings().collect()}
     by_business = q.business_profiles(spark, sf0001).collect()

@@ -1,10 +1,11 @@
-"""Boosted trees learn a planted signal, and a stopped fit resumes."""
+"""Boosted trees learn a planted signal, split like brute force, and a stopped fit resumes."""
+
+import itertools
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from ratecast.operators import model
+from ratecast.operators import boosting, model
 
 
 def _planted(spark, n=600):
@@ -32,25 +33,87 @@ def test_learns_planted_signal(spark):
 
 def test_stopped_fit_resumes_from_saved_chunks(spark, monkeypatch):
     df = _planted(spark, 300)
-    s = model.TreeSettings(trees=6, depth=2, chunk_trees=3, step_size=0.3, seed=7)
-    real_fit = GBTRegressor.fit
-    calls = {"n": 0}
+    s = model.TreeSettings(trees=6, depth=2, chunk_trees=3, trees_per_round=1, step_size=0.3, seed=7)
+    whole = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="whole")
+    real, calls = boosting.grow_round, []
 
-    def failing_fit(self, data, params=None):
-        calls["n"] += 1
-        if calls["n"] == 2:
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 5:
             raise RuntimeError("stopped")
-        return real_fit(self, data, params)
+        return real(*args)
 
-    monkeypatch.setattr(GBTRegressor, "fit", failing_fit)
+    monkeypatch.setattr(boosting, "grow_round", stopping)
     with pytest.raises(RuntimeError):
         model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="resume")
-    calls["n"] = 10
     m = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="resume")
-    assert calls["n"] == 11
-    assert m.trees == 6
+    # Three trees were saved, so three rounds are left.
+    assert len(calls) == 5 + 3 and m.trees == 6
+    assert sorted(map(tuple, model.predict(m, df).collect())) == sorted(map(tuple, model.predict(whole, df).collect()))
     again = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="resume")
-    assert calls["n"] == 11 and again.trees == 6
+    assert len(calls) == 8 and again.trees == 6
+
+
+def test_models_fitted_together_equal_models_fitted_alone(spark):
+    df = _planted(spark, 300)
+    s = model.TreeSettings(trees=6, depth=3, chunk_trees=4, trees_per_round=2, step_size=0.3)
+    sets = {"both": ["x1", "x2"], "first": ["x1"]}
+    together = model.fit_together(spark, df, sets, settings=s, table_name="together", version="a")
+    for name, features in sets.items():
+        alone = model.fit_boosted_trees(spark, df.select("user_id", "business_id", "x1", "x2", "stars"), features, settings=s,
+                                        name=name, version="b")
+        assert together[name].features == alone.features and together[name].trees == alone.trees == 6
+
+
+def test_first_split_is_the_best_of_all(spark):
+    df = _planted(spark, 200)
+    s = model.TreeSettings(trees=1, depth=1, trees_per_round=1, row_share=1.0, step_size=1.0, l2=0.0)
+    m = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="stump")
+    rows = [(r["x1"], r["x2"], r["stars"]) for r in df.collect()]
+
+    def squares(part):
+        mean = sum(r[2] for r in part) / len(part)
+        return sum((r[2] - mean) ** 2 for r in part)
+
+    cuts = [(f, r[f]) for f, r in itertools.product((0, 1), rows)]
+    best = min(squares([r for r in rows if r[f] <= c]) + squares([r for r in rows if r[f] > c])
+               for f, c in cuts if any(r[f] > c for r in rows))
+    got = sum((p["raw"] - p["stars"]) ** 2 for p in m.raw(df).collect())
+    assert got == pytest.approx(best, rel=1e-4)
+
+
+def test_missing_values_count_as_the_lowest(spark):
+    rows = [("u", "b", None, 1.0), ("u", "b", None, 1.0), ("u", "c", float("nan"), 1.0), ("u", "d", 0.5, 1.0), ("v", "b", 2.0, 5.0), ("v", "c", 2.0, 5.0)]
+    df = spark.createDataFrame(rows, "user_id string, business_id string, x double, stars double")
+    s = model.TreeSettings(trees=20, depth=2, trees_per_round=1, row_share=1.0, step_size=0.5)
+    m = model.fit_boosted_trees(spark, df, ["x"], settings=s, name="missing")
+    got = {r["stars"]: r["raw"] for r in m.raw(df).collect()}
+    assert got[1.0] < 2 and got[5.0] > 4
+
+
+def test_search_scores_each_setting_on_unseen_rows(spark):
+    df = _planted(spark, 400)
+    grid = [model.TreeSettings(trees=t, depth=3, trees_per_round=1, row_share=1.0, step_size=0.3) for t in (1, 15)]
+    scores, best, chosen = model.tune(spark, df, ["x1", "x2"], grid, F.sqrt(F.col("sse") / F.col("n")), name="planted")
+    assert best == 1 and scores[1] < scores[0] and chosen.trees == 15
+    folds = model.cross_validate(spark, df, ["x1", "x2"], grid, name="planted").collect()
+    assert len(folds) == 10 and sum(r["n"] for r in folds if r["setting"] == 0) == 400
+    # The same by hand: a model of the other folds, scored on the fold left out.
+    fold = model.fold_column(df)
+    part = next(r for r in folds if r["setting"] == 1 and r["fold"] == 0)
+    m = model.fit_boosted_trees(spark, fold.filter("_fold <> 0").drop("_fold"), ["x1", "x2"], settings=grid[1], name="by-hand")
+    sse = m.raw(fold.filter("_fold = 0")).agg(F.sum((F.col("raw") - F.col("stars")) ** 2)).first()[0]
+    assert part["sse"] == pytest.approx(sse, rel=0.05)
+
+
+def test_l1_penalty_pulls_leaves_to_zero(spark):
+    df = _planted(spark, 200)
+    sizes = []
+    for l1 in (0.0, 20.0, 1e6):
+        s = model.TreeSettings(trees=1, depth=2, trees_per_round=1, row_share=1.0, l1=l1)
+        m = model.fit_boosted_trees(spark, df, ["x1", "x2"], settings=s, name="l1")
+        sizes.append(m.raw(df).agg(F.stddev_pop("raw")).first()[0])
+    assert sizes[0] > sizes[1] > sizes[2] == 0
 
 
 def test_fit_does_not_depend_on_partitioning(spark):
