@@ -2,7 +2,7 @@
 
 Operators over a table of documents (or web pages): toxicity scoring, shard
 assignment, license notices, near-duplicates, benchmark decontamination, URL
-filtering, main-text extraction, source mixing, repetition rules and token
-output.  Each module holds one operator with its own parameters;
+filtering, main-text extraction, source mixing, repetition rules, token
+output, hard negatives, fingerprints and runs of repeated words.  Each module holds one operator with its own parameters;
 ``ratecast.llm.queries`` applies them to the tables of a data folder.
 """
