@@ -90,13 +90,15 @@ class BoostedTrees:
             out += leaf[node - len(feature)]
         return out * boosting.UNIT
 
-    def output(self) -> Column:
-        """The unclamped model output as a column over a table with the features."""
+    def output(self, other: dict[str, Column] | None = None) -> Column:
+        """The unclamped model output as a column over a table with the features; ``other`` replaces some of them."""
+        columns = {f: F.col(f) for f in self.features} | (other or {})
+
         @F.pandas_udf("double")
         def score(rows: pd.DataFrame) -> pd.Series:
             return pd.Series(self.values(rows.to_numpy(float)))
 
-        return score(F.struct(*[F.col(f).cast("double").alias(f) for f in self.features]))
+        return score(F.struct(*[c.cast("double").alias(f) for f, c in columns.items()]))
 
     def raw(self, table: DataFrame, out: str = "raw") -> DataFrame:
         """The table with the unclamped model output in column ``out``."""

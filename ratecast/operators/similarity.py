@@ -43,6 +43,40 @@ def pair_moments(ratings: DataFrame, value: str = "stars") -> DataFrame:
         F.sum(F.col("x") * F.col("y")).alias("sxy"))
 
 
+MOMENTS = ["n_corated", "sx", "sy", "sxx", "syy", "sxy"]
+
+
+def _moments_touching(changed: DataFrame, ratings: DataFrame, sign: int) -> DataFrame:
+    """Signed pair sums over the co-ratings in which at least one side is a changed rating; ``ratings`` holds them too."""
+    a = changed.select("user_id", F.col("business_id").alias("a"), F.col("stars").alias("va"))
+    marked = ratings.join(changed.select("user_id", "business_id", F.lit(True).alias("changed")), ["user_id", "business_id"], "left")
+    b = marked.select("user_id", F.col("business_id").alias("b"), F.col("stars").alias("vb"), "changed")
+    # Two changed ratings meet twice and count once.
+    rows = a.join(b, "user_id").where(F.col("changed").isNull() | (F.col("a") <= F.col("b")))
+    first = F.col("a") <= F.col("b")
+    x, y = F.when(first, F.col("va")).otherwise(F.col("vb")), F.when(first, F.col("vb")).otherwise(F.col("va"))
+    return (rows.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"), x.alias("x"), y.alias("y")).groupBy("lo", "hi")
+            .agg((sign * F.count(F.lit(1))).alias("n_corated"), *[(sign * F.sum(v)).alias(n) for n, v in (
+                ("sx", F.col("x")), ("sy", F.col("y")), ("sxx", F.col("x") * F.col("x")), ("syy", F.col("y") * F.col("y")),
+                ("sxy", F.col("x") * F.col("y")))]))
+
+
+def update_moments(moments: DataFrame, before: DataFrame, after: DataFrame, new: DataFrame) -> DataFrame:
+    """Pair sums of the ratings ``after``, from those of the ratings ``before`` and the ``new`` ratings between them.
+
+    Only pairs of a new rating with its user's others are formed.  What a
+    replaced rating had added is taken back.  Stars are multiples of a half,
+    so the sums stay exact however often they are updated.
+    """
+    old = before.select("user_id", "business_id", F.col("stars").alias("old"))
+    changed = new.select("user_id", "business_id", "stars").join(old, ["user_id", "business_id"], "left").where(
+        F.col("old").isNull() | (F.col("old") != F.col("stars")))
+    replaced = changed.where(F.col("old").isNotNull()).select("user_id", "business_id", F.col("old").alias("stars"))
+    changes = _moments_touching(changed.drop("old"), after, 1).unionByName(_moments_touching(replaced, before, -1))
+    return (moments.select("lo", "hi", *MOMENTS).unionByName(changes).groupBy("lo", "hi").agg(*[F.sum(c).alias(c) for c in MOMENTS])
+            .where(F.col("n_corated") > 0))
+
+
 def co_raters(ratings: DataFrame) -> DataFrame:
     """Canonical (lo, hi, n_corated) for pairs sharing at least one rater."""
     r = ratings.select("user_id", "business_id", F.lit(0.0).alias("v"))
@@ -55,7 +89,11 @@ def corated_pearson(ratings: DataFrame) -> DataFrame:
     weight = (n·Sxy - Sx·Sy) / (sqrt(n·Sxx - Sx²)·sqrt(n·Syy - Sy²)), which is
     the co-rater-centred Pearson correlation; 0 when either variance is 0.
     """
-    m = pair_moments(ratings)
+    return pearson_from_moments(pair_moments(ratings))
+
+
+def pearson_from_moments(m: DataFrame) -> DataFrame:
+    """The similarity table of :func:`corated_pearson` from the sums of each pair."""
     num = F.col("n_corated") * F.col("sxy") - F.col("sx") * F.col("sy")
     da = F.col("n_corated") * F.col("sxx") - F.col("sx") * F.col("sx")
     db = F.col("n_corated") * F.col("syy") - F.col("sy") * F.col("sy")

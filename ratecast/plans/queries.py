@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import clamp, snap_band
-from ratecast.operators import cf, evaluate, features, model, similarity, stats
+from ratecast.operators import backtest, cf, evaluate, features, importance, model, recommend, similarity, stats
 from ratecast.plans.tables import Tables
 from ratecast.session import fresh_dir
 from ratecast.sources import ratings as rr
@@ -567,6 +567,36 @@ def tree_prediction_file(spark, data_dir):
     return jobs.run_and_read(spark, "trees", data_dir)
 
 
+def _written(spark, df: DataFrame, name: str) -> DataFrame:
+    """The table written to a new folder and read back."""
+    return spark.read.parquet(model.write_once(spark, df, fresh_dir(spark, name)))
+
+
+def refresh_ratings(spark, data_dir):
+    """The training ratings with each pair's latest review taken in, written as a table."""
+    t = _t(spark, data_dir)
+    return _written(spark, rr.refresh_ratings(t.ratings(), rr.valid_reviews(t.reviews())), "refreshed-ratings")
+
+
+def yearly_backtest(spark, data_dir):
+    """Item-CF error for each year's reviews, predicted from earlier reviews only."""
+    return backtest.yearly_backtest(spark, rr.valid_reviews(_t(spark, data_dir).reviews()))
+
+
+def recommend_businesses(spark, data_dir):
+    """Ten open businesses for each user, written as a table."""
+    t = _t(spark, data_dir)
+    open_ids = t.business().where(F.col("is_open") == 1).select("business_id")
+    return _written(spark, recommend.recommend(t.ratings(), open_ids, t.similarity()), "recommendations")
+
+
+def feature_importance(spark, data_dir):
+    """Rise of the tree model's hold-out error when one feature's values are shuffled."""
+    t = _t(spark, data_dir)
+    table = _written(spark, _holdout_table(t), "holdout-features")
+    return importance.permutation_importance(_fitted(spark, t), table, t.truth_rows())
+
+
 def hybrid_rmse_by_route(spark, data_dir):
     """Hybrid hold-out error split by the request's CF route.
 

@@ -89,3 +89,26 @@ def holdout_truth(raw_holdout: DataFrame) -> DataFrame:
     """One row per pair: the parsed stars (largest if several) and the row count."""
     return (truth_rows(raw_holdout).groupBy(*KEYS)
             .agg(F.max("stars").alias("stars"), F.count(F.lit(1)).alias("n")))
+
+
+def valid_reviews(reviews: DataFrame) -> DataFrame:
+    """(review_id, user_id, business_id, stars, date), one row per review with usable ids and stars in [1, 5]."""
+    rows = reviews.select("review_id", trimmed("user_id").alias("user_id"), trimmed("business_id").alias("business_id"), "stars", "date")
+    return rows.where(is_id(F.col("user_id")) & is_id(F.col("business_id")) & F.col("stars").between(1.0, 5.0)).dropDuplicates(["review_id"])
+
+
+def refresh_ratings(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(user_id, business_id, stars, rated_at, source): each pair's latest stars.
+
+    ``reviews`` are valid reviews.  ``ratings`` may be the result of an
+    earlier refresh; its undated rows are older than any review.  Of reviews
+    with the same date the greater id counts.  Refreshing again with reviews
+    that were already taken in, in whatever order, changes nothing.
+    """
+    dated = ratings if "rated_at" in ratings.columns else ratings.select(
+        "*", F.lit(None).cast("timestamp").alias("rated_at"), F.lit("rating").alias("source"))
+    known = dated.select(*KEYS, "stars", "rated_at", "source", F.lit(None).cast("string").alias("review_id"))
+    new = reviews.select(*KEYS, "stars", F.col("date").alias("rated_at"), F.lit("review").alias("source"), "review_id")
+    # Nulls sort first, so a stored rating gives way to a review of the same date, which then is the one that it came from.
+    latest = F.max(F.struct("rated_at", "review_id", "stars", "source")).alias("latest")
+    return known.unionByName(new).groupBy(*KEYS).agg(latest).select(*KEYS, "latest.stars", "latest.rated_at", "latest.source")
