@@ -145,7 +145,7 @@ def _assemble(ratings: DataFrame, requests: DataFrame, gate: DataFrame | None, v
 
 def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: str = "corated",
                     k: int = 7, min_corated: int | None = None, on_low_support: str = "reject",
-                    pairs: DataFrame | None = None) -> DataFrame:
+                    pairs: DataFrame | None = None, steps: DataFrame | None = None) -> DataFrame:
     """Item-CF prediction and route for every request.
 
     ``similarity_kind``: ``corated`` (Pearson on co-rater means, default
@@ -154,7 +154,8 @@ def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: st
     candidate, default support 10).  ``on_low_support``: ``reject`` (one weak
     neighbour sends the request to the midpoint) or ``skip`` (weak
     neighbours are left out).  ``pairs`` may pass a precomputed canonical
-    similarity table of the same kind.
+    similarity table of the same kind; for ``prefix`` that of ``corated``,
+    next to the running weights as ``steps``.
 
     Output: (user_id, business_id, prediction, route, min_corated_seen).
     """
@@ -162,10 +163,10 @@ def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: st
         min_corated = 1 if similarity_kind == "all_ratings" else 10
     candidates = neighbor_candidates(ratings, requests)
     if similarity_kind == "prefix":
-        support = similarity.co_raters(ratings)
+        support = (pairs if pairs is not None else similarity.co_raters(ratings)).select("lo", "hi", "n_corated")
         scored = scored_candidates(candidates, support)
         gate = support_gate(scored, min_corated)
-        steps = prefix_top_steps(ratings, k)
+        steps = prefix_top_steps(steps if steps is not None else similarity.prefix_pearson(ratings), k)
         pairs_w = _with_pair_key(candidates).join(steps, ["lo", "hi"]).drop("lo", "hi")
         top = top_neighbors(pairs_w, k, tie_cols=("neighbor_id", "step"))
         value = weighted_rating(top)
@@ -192,14 +193,13 @@ def predict_item_cf(ratings: DataFrame, requests: DataFrame, similarity_kind: st
     return _assemble(ratings, requests, gate, value, min_corated, skip_mode=False)
 
 
-def prefix_top_steps(ratings: DataFrame, k: int = 7) -> DataFrame:
+def prefix_top_steps(steps: DataFrame, k: int = 7) -> DataFrame:
     """Per canonical pair, the k largest running weights (ties: smaller step).
 
     A request's top k over all steps of all its neighbours lies within the
     union of each neighbour's own top k, so pairs are cut to k steps before
     they meet the requests.
     """
-    steps = similarity.prefix_pearson(ratings)
     w = Window.partitionBy("lo", "hi").orderBy(round12(F.col("weight")).desc(), F.col("step").asc())
     return steps.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 

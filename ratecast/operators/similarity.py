@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 from ratecast.operators.stats import business_means, encode_ids
 
 
+def pair_rows(ratings: DataFrame) -> DataFrame:
+    """Every co-rating (user_id, lo, hi, x, y): the one self-join that the running weights are made from."""
+    r = ratings.select("user_id", "business_id", F.col("stars").alias("v"))
+    return _pair_rows(r, r)
+
+
 def _pair_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Co-rating rows (user_id, lo, hi, x, y) for lo <= hi, x the stars of lo."""
     a = left.select("user_id", F.col("business_id").alias("lo"), F.col("v").alias("x"))
@@ -120,7 +126,7 @@ def all_ratings_pearson(ratings: DataFrame) -> DataFrame:
     return m.select("lo", "hi", "n_corated", w.alias("weight"))
 
 
-def prefix_pearson(ratings: DataFrame, chunk_users: int = 4096) -> DataFrame:
+def prefix_pearson(ratings: DataFrame, chunk_users: int = 4096, rows: DataFrame | None = None) -> DataFrame:
     """Canonical (lo, hi, step, weight): the weight after each co-rater.
 
     Co-raters of a pair are taken in user-id byte order; a and b are the
@@ -131,11 +137,13 @@ def prefix_pearson(ratings: DataFrame, chunk_users: int = 4096) -> DataFrame:
     through one task: users get their byte-order rank, ranks fall into
     chunks of ``chunk_users``, each (pair, chunk) is scanned on its own, and
     the totals of earlier chunks (one row per pair and chunk) are added.
+
+    The co-ratings are used three times, so pass a stored table of
+    :func:`pair_rows` as ``rows`` to form them once.
     """
     users = ratings.select(F.lit("user").alias("kind"), F.col("user_id").alias("id")).distinct()
     codes = encode_ids(users).select(F.col("id").alias("user_id"), F.col("idx").alias("uidx"))
-    r = ratings.select("user_id", "business_id", F.col("stars").alias("v"))
-    rows = _pair_rows(r, r)
+    rows = rows if rows is not None else pair_rows(ratings)
     means = rows.groupBy("lo", "hi").agg((F.sum("x") / F.count(F.lit(1))).alias("mx"),
                                          (F.sum("y") / F.count(F.lit(1))).alias("my"))
     centred = (rows.join(means, ["lo", "hi"]).join(codes, "user_id")

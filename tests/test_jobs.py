@@ -6,6 +6,7 @@ import tempfile
 
 from ratecast.plans import jobs
 from ratecast.plans.tables import Tables
+from ratecast.sources import sinks
 
 
 def test_item_cf_job_writes_one_sorted_file(spark, sf0001):
@@ -21,6 +22,24 @@ def test_item_cf_job_writes_one_sorted_file(spark, sf0001):
     assert len(keys) == Tables(spark, sf0001).requests().count()
 
 
+def test_one_file_in_order_from_many_partitions(spark):
+    rows = spark.range(3000).selectExpr("concat('u', id * 7919 % 3000) user_id", "concat('b', id) business_id", "id * 0.5D prediction")
+    out = os.path.join(tempfile.mkdtemp(prefix="ratecast-job-"), "pred")
+    shuffled = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in shuffled}
+    try:
+        for key, value in shuffled.items():
+            spark.conf.set(key, value)
+        sinks.write_predictions(rows, out, single_file=True)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    file, = glob.glob(os.path.join(out, "part-*.csv"))
+    lines = open(file).read().splitlines()
+    assert lines[0] == "user_id, business_id, prediction" and len(lines) == 3001
+    assert lines[1:] == sorted(lines[1:], key=lambda line: line.split(",")[:2])
+
+
 def test_csv_exports_read_like_parquet(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="ratecast-csv-")
     t = Tables(spark, sf0001)

@@ -23,3 +23,14 @@ def test_top_neighbors_limits_before_the_shuffle(spark, sf0001):
 def test_scans_prune_columns(spark, sf0001):
     plan = _plan(q.business_features(spark, sf0001))
     assert "ReadSchema: struct<business_id:string,stars:double,review_count:bigint,is_open:bigint>" in plan
+
+
+def test_running_weights_join_the_ratings_with_themselves_once(spark, sf0001):
+    from ratecast.operators import similarity
+    from ratecast.plans.tables import Tables
+
+    ratings = Tables(spark, sf0001).ratings()
+    rows = similarity.pair_rows(ratings)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+    predicted = _plan(q.item_cf_prefix(spark, sf0001))
+    assert "running-weights" in predicted and "pair-rows" not in predicted
