@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: Names of licenses as sentences give them ("licensed under the ..."), by license identifier.
 NAMES = {
     "Apache": ["Apache License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache 2 License", "Apache-2.0"],
     "MIT": ["MIT License", "Expat License", "MIT"],
     "BSD": ["BSD License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
@@ -37,6 +37,9 @@ NAMES = {
     "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
     "MPL": ["Mozilla Public License"],
     "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
+    "ISC": ["ISC License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "EPL 2.0", "EPL-2.0"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License 1.0", "Boost Software License, Version 1.0", "BSL-1.0"],
     "CC-BY": ["CC BY", "CC-BY", "Creative Commons Attribution"],
     "CC0-1.0": ["CC0 1.0", "CC0", "CC0-1.0", "Creative Commons Zero 1.0"],
 }
@@ -71,7 +74,7 @@ MARKERS = re.compile(r"licen[sc]|permission is hereby|redistribut|free software|
 #: A statement starts after a line break or the end of a sentence.
 STARTS = re.compile(r"\n|[.!?;]\s+")
 #: What makes the name of a license a notice, when it stands before the name in its sentence.
-DECLARES = re.compile(r"\bunder\b|\blicen[sc]ed\b|\blicen[sc]es?(?:-identifier)?(?:\s*[:=]|\s+is\b|\s*\n)", re.I)
+DECLARES = re.compile(r"(?<!\bnot )(?:\bunder\b|\blicen[sc]ed\b)|\blicen[sc]es?(?:-identifier)?(?:\s*[:=]|\s+is\b|\s*\n)", re.I)
 #: What follows in the same sentence and changes the license, and later sentences that still speak of its terms.
 CHANGES = re.compile(r"^\W*(?:version\s+|v\.?\s*)?\d|\bexcept|\bconditions?\b|\bprovided that\b|\bor (?:any )?later\b|\bonly\b|"
                      r"\brestrict|\bnot\b", re.I)
@@ -190,15 +193,15 @@ def find_notices(text: str | None, tolerance: float = 0.15) -> list[dict]:
     found = [(m.start(), m[0], w) for m in re.finditer(r"\S+", text) if (w := m[0].lower().strip(MARKS))]
     at, written, words = [a for a, _, _ in found], [m for _, m, _ in found], [w for _, _, w in found]
     starts = [0, *(m.end() for m in STARTS.finditer(text))]
+    sentences, declaring = [m.end() for m in SENTENCE.finditer(text)], [m.span() for m in DECLARES.finditer(text)]
     present, coded = set(words), np.array([numbers.get(w, 0) for w in words], dtype=np.int64)
     runs = np.unique(triples(coded))
 
     def declared(start: int) -> int | None:
         """Character of the word that makes the name at a place a notice."""
-        far = max(0, at[start] - 300)
-        sentence = max((m.end() for m in SENTENCE.finditer(text, far, at[start])), default=far)
-        match = DECLARES.search(text, sentence, at[start])
-        return match and match.start()
+        k = bisect_left(sentences, at[start]) - 1
+        first = bisect_left(declaring, (sentences[k] if k >= 0 else 0, 0))
+        return declaring[first][0] if first < len(declaring) and declaring[first][1] <= at[start] else None
 
     def block_end(end: int) -> int:
         """Word up to which added terms go on behind a notice, at most to the next one."""

@@ -128,7 +128,7 @@ def allot_copies(cells: DataFrame, most: int) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-                most: int = 2) -> DataFrame:
+                most: int = 2, ranked_together: int = RANKED_TOGETHER) -> DataFrame:
     """(id, text_hash, size, source, source_size, target, copies) for every document.
 
     ``copies`` is how often the mix takes the document, from 0 to ``most``.
@@ -151,11 +151,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
     allotted = allot_copies(cells, most).select("source_key", "size", F.col("n").alias("of"), "copies").join(
         targets.select("source_key", "source_size", "target"), "source_key")
 
+    # Documents of one source and size are ranked in parts.  The running sum over the parts is rounded, so together
+    # they take exactly the copies allotted, whatever the size of a part.
+    part = ["source_key", "size", "part"]
     placed = rows.join(allotted, ["source_key", "size"]).withColumn(
-        "part", F.pmod(F.xxhash64("id", "text_hash"), F.ceil(F.col("of") / RANKED_TOGETHER)))
-    together = Window.partitionBy("source_key", "size", "part")
-    extra = F.round(F.count("*").over(together) * (F.col("copies") % F.col("of")) / F.col("of"))
-    rank = F.row_number().over(together.orderBy(F.xxhash64("id", F.lit(1)), "id", "text_hash"))
-    copies = F.floor(F.col("copies") / F.col("of")) + (rank <= extra).cast("long")
+        "part", F.pmod(F.xxhash64("id", "text_hash"), F.ceil(F.col("of") / ranked_together)))
+    upto = F.sum("n").over(Window.partitionBy("source_key", "size").orderBy("part"))
+    extras = (placed.groupBy(*part, "of", "copies").agg(F.count("*").alias("n")).withColumn("upto", upto)
+              .select(*part, (F.round((F.col("copies") % F.col("of")) * F.col("upto") / F.col("of"))
+                              - F.round((F.col("copies") % F.col("of")) * (F.col("upto") - F.col("n")) / F.col("of"))).alias("extra")))
+    rank = F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64("id", F.lit(1)), "id", "text_hash"))
+    placed = placed.withColumn("rank", rank).join(extras, part)
+    copies = F.floor(F.col("copies") / F.col("of")) + (F.col("rank") <= F.col("extra")).cast("long")
     return placed.select(F.col("id").alias(id_col), "text_hash", "size", F.col("source").alias(source_col), "source_size",
                          "target", copies.alias("copies"))

@@ -29,6 +29,14 @@ def test_shards_are_even_and_complete(spark, odd_docs):
     assert sharding.shard_documents(spark, odd_docs.limit(0), shards=4).count() == 0
 
 
+def test_mix_takes_the_same_words_whatever_is_ranked_together(spark):
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 3 + int(id % 3))").alias("text"),
+                                    F.expr("if(id % 4 > 0, 'a', 'b')").alias("source"))
+    taken = [{(r["source"], r["size"]): r["n"] for r in mixing.mix_sources(spark, docs, ranked_together=n).groupBy("source", "size")
+              .agg(F.sum("copies").alias("n")).collect()} for n in (10, 100_000)]
+    assert taken[0] == taken[1] and len(taken[0]) == 6
+
+
 def test_mix_meets_targets(spark, odd_docs):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.expr("repeat('w ', 1 + int(pmod(xxhash64(id), 300)))").alias("text"),

@@ -53,6 +53,15 @@ def test_license_notices_in_other_words():
     assert found("Released under a driving licence mit Freude. The MIT License is short.") == []
 
 
+def test_a_license_named_far_behind_its_declaration():
+    found = lambda text: [(n["license"], n["at"]) for n in licenses.find_notices(text)]
+    parts = ", ".join(f"part{k}" for k in range(400))
+    assert len(parts) > 2000 and found(f"A sentence. Licensed under, for {parts}, the MIT License.") == [("MIT", 12)]
+    assert found(f"It is licensed as a whole. {parts.capitalize()} and the MIT License are named.") == []
+    assert found("This text is not under the GPL.") == []
+    assert [n for n, _ in found("Use it under the Apache 2 license. The rest is under the ISC License.")] == ["Apache-2.0", "ISC"]
+
+
 def test_license_texts_to_their_end():
     found = lambda text: [(n["license"], n["changes"]) for n in licenses.find_notices(f"Some prose.\n\n{text}\n\nMore prose.")]
     folder = Path(licenses.__file__).parent / "license_texts"
