@@ -10,7 +10,9 @@ Where a page marks no article, paragraphs and headings may each have a section
 of their own; sections beside, around or within the main text then belong to
 its cluster unless they are mostly links.  Text in elements that never hold it
 (scripts, forms, navigation, adverts, comments of readers) counts as tags
-without text.
+without text.  Names and forms say little where they surround most of a page:
+where no article is seen, an element that would hide more than half of the text
+is read like any other.
 """
 
 from __future__ import annotations
@@ -38,14 +40,20 @@ HEAD = set("base basefont bgsound head link meta noframes noscript script style
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
                     r"modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
                     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Elements that are text themselves: only a whole name marks them, not a part of one such as "market-share".
+TEXT = set("h1 h2 h3 h4 h5 h6 p".split())
 SPACE = re.compile(r"\s+")
 
 
 class Lines(HTMLParser):
     """Lines of a page: text, tags, and section; and for each section the one around it and its characters in links."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.shown = shown                               # elements, by number, whose name or form hides nothing
+        self.elements = 0
+        self.hiding = 0                                  # element whose name or form hides the text here, or 0
+        self.hidden: Counter[int] = Counter()            # characters that each of these hides
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []      # tag, surrounds the article, section
         self.parts: list[str] = []
@@ -90,8 +98,15 @@ class Lines(HTMLParser):
         around, section = self.state()
         inside = any(t in ("article", "main") for t, _, _ in self.open)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        around = around or tag in NEVER_TEXT or tag == "header" and not inside or (
-            tag not in ("html", "body", "article", "main") and bool(named and AROUND.search(named)))
+        self.elements += 1
+        never = tag in NEVER_TEXT and tag != "form" or tag == "header" and not inside
+        if tag in TEXT:
+            marked = any(AROUND.fullmatch(name) for name in named.split())
+        else:
+            marked = tag == "form" or tag not in ("html", "body", "article", "main") and bool(AROUND.search(named))
+        if not around:
+            self.hiding = self.elements if marked and not never and self.elements not in self.shown else 0
+            around = never or self.hiding > 0
         if tag in SECTIONS and not inside:
             self.around.append(section)
             self.linked.append(0)
@@ -123,7 +138,10 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.in_head() and data.strip():
             self.end_head()
-        if not self.state()[0]:
+        if self.state()[0]:
+            if self.hiding:
+                self.hidden[self.hiding] += len(SPACE.sub("", data))
+        else:
             self.parts.append(data)
             if self.in_link:
                 self.linked[self.state()[1]] += len(SPACE.sub("", data))
@@ -134,11 +152,12 @@ def with_neighbours(page: Lines, chosen: set[int]) -> set[int]:
 
     Sections that are mostly links are left out.
     """
-    if chosen & page.marked:
-        return chosen
     size, inner = Counter(), Counter(page.around[1:])
     for text, _, section in page.lines:
         size[section] += len(SPACE.sub("", text))
+    if chosen & page.marked:
+        # A page can have several articles, short ones among them.
+        return chosen | {s for s in page.marked if 2 * page.linked[s] <= size[s]}
 
     def parent(section: int) -> int:
         """Section around this one, past wrappers that hold nothing else."""
@@ -152,6 +171,22 @@ def with_neighbours(page: Lines, chosen: set[int]) -> set[int]:
     return chosen | {s for s in near if s not in page.marked and 2 * page.linked[s] <= size[s]}
 
 
+def read_page(html: str) -> Lines:
+    """The page's lines; elements that would hide most of its text by their name, or as a form, are shown."""
+    shown: frozenset[int] = frozenset()
+    while True:
+        page = Lines(shown)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        visible = sum(len(SPACE.sub("", text)) for text, _, _ in page.lines)
+        most = max(page.hidden, key=page.hidden.get, default=0)
+        article = any(text and section in page.marked for text, _, section in page.lines)
+        if article or 2 * page.hidden[most] <= visible + page.hidden.total():
+            return page
+        shown |= {most}
+
+
 def main_text(html: str | None, spread: float = 2.0, share: float = 0.2) -> str:
     """Blocks of the main text, one a line; empty for a page without any.
 
@@ -159,10 +194,7 @@ def main_text(html: str | None, spread: float = 2.0, share: float = 0.2) -> str:
     the part of the page's highest smoothed ratio that a section must reach to
     be main text by itself.
     """
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser = read_page(html or "")
     if not any(text for text, _, _ in parser.lines):
         return ""
     reach = int(3 * spread)

@@ -126,6 +126,17 @@ def test_main_text_of_pages_built_from_divs():
     assert main_text.main_text(f"<body>{menu}<div><div><h1>Title</h1></div><div>{body}</div></div></body>") == "\n".join(blocks)
 
 
+def test_main_text_keeps_what_names_and_forms_only_surround():
+    long = ("Plain words. " * 30).strip()
+    assert main_text.main_text(f"<body><form><p>{long}</p><p>End.</p><select><option>1</select></form></body>") == f"{long}\nEnd."
+    assert main_text.main_text(f'<body><div class="container with-sidebar"><p>{long}</p><div class="sidebar">More</div></div></body>') == long
+    article = f'<p>{long}</p><p class="market-share">It has half the market.</p><h2 id="related-work">Related work</h2><p class="ad">Buy</p>'
+    assert main_text.main_text(f"<article>{article}</article>") == f"{long}\nIt has half the market.\nRelated work"
+    assert main_text.main_text(f"<article><p>{long}</p></article><article><p>Short.</p></article>") == f"{long}\nShort."
+    nested = '<div class="widget">' * 30 + f"<p>{long}</p>" + "</div>" * 30
+    assert main_text.main_text(nested) == long
+
+
 def test_repetition(spark, odd_docs):
     draw = random.Random(1)
     fresh = " ".join(f"w{draw.randrange(5000)}" for _ in range(400))
