@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import clamp, snap_band
-from ratecast.operators import backtest, cf, evaluate, features, importance, model, recommend, similarity, stats
+from ratecast.operators import (
+    backtest, cf, compare, drift, evaluate, factors, features, friends, history, importance, model, recommend, review_text, similarity, stats)
 from ratecast.plans.tables import Tables
 from ratecast.session import fresh_dir
 from ratecast.sources import ratings as rr
@@ -598,6 +599,50 @@ def feature_importance(spark, data_dir):
     return importance.permutation_importance(_fitted(spark, t), table, t.truth_rows())
 
 
+def friend_ratings(spark, data_dir):
+    """For every rating and request, how many of the user's friends rated the business, and their mean stars."""
+    t = _t(spark, data_dir)
+    return friends.friend_ratings(t.ratings(), t.requests(), t.users())
+
+
+def point_in_time_features(spark, data_dir):
+    """For every review, what earlier reviews said about its user and business, written as a training table."""
+    return _written(spark, history.point_in_time_features(rr.valid_reviews(_t(spark, data_dir).reviews())), "past-features")
+
+
+def feature_drift(spark, data_dir):
+    """How differently each model feature is distributed in the requests and in the training data."""
+    t = _t(spark, data_dir)
+    train, requests = (features.select_feature_set(features.wide_features(pairs, t.business(), t.users(), t.checkins()))
+                       for pairs in (t.ratings(), t.requests()))
+    return drift.feature_drift(spark, train, requests, features.FINAL_FEATURES)
+
+
+def latent_factor_predict(spark, data_dir):
+    """Predictions from tastes and traits learned from the ratings; the vectors are saved as tables."""
+    t = _t(spark, data_dir)
+    return factors.predict_factors(spark, t.ratings(), t.requests())
+
+
+def review_text_stars(spark, data_dir):
+    """The stars that each review's text suggests, and how far its own stars are from them."""
+    return review_text.text_stars(spark, _t(spark, data_dir).reviews())
+
+
+def predictor_comparison(spark, data_dir):
+    """Hold-out errors of item-CF, trees and two hybrids, with the range that luck in the choice of users explains."""
+    t = _t(spark, data_dir)
+    predicted = [cf.predict_item_cf(t.ratings(), t.requests(), pairs=t.similarity()).select(*KEYS, F.col("prediction").alias("cf")),
+                 _tree_predictions(spark, t).select(*KEYS, F.col("prediction").alias("trees")),
+                 item_cf_all_ratings(spark, data_dir).select(*KEYS, F.col("prediction").alias("cf_all_ratings"))]
+    rows = t.truth_rows().select(*KEYS, F.col("stars").alias("truth"))
+    for predictions in predicted:
+        rows = rows.join(predictions, KEYS)
+    blend = {name: CF_WEIGHT * F.col(c) + (1 - CF_WEIGHT) * F.col("trees") for name, c in (("hybrid", "cf"), ("hybrid_all_ratings", "cf_all_ratings"))}
+    scored = _written(spark, rows.withColumns(blend), "scored-rows")
+    return compare.compare_predictors(scored, ["cf", "trees", "hybrid", "hybrid_all_ratings"])
+
+
 def hybrid_rmse_by_route(spark, data_dir):
     """Hybrid hold-out error split by the request's CF route.
 
