@@ -55,20 +55,34 @@ def benchmark_windows(spark: SparkSession, items: DataFrame, id_col: str, text_c
     return stored(spark, chosen.mapInArrow(cut, "item string, window binary").distinct(), "benchmark-windows")
 
 
-def count_words(docs: DataFrame, text_col: str, wanted: Broadcast) -> DataFrame:
-    """(word, n): how often all documents use each of the wanted words, summed per task before the shuffle."""
+def count_words(docs: DataFrame, text_col: str, most: int = 500_000) -> DataFrame:
+    """(word, n): how often all documents use each word.
+
+    Each task sums before the shuffle, over up to ``most`` different words at a time.
+    """
+
+    def counted(total: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = wanted.value, Counter()
+        total = Counter()
         for batch in batches:
             for text in batch.column(0):
-                total.update(filter(known.__contains__, words_of(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())],
-                                         ["word", "n"])
+                total.update(words_of(text.as_py()))
+                if len(total) > most:
+                    yield counted(total)
+                    total = Counter()
+        yield counted(total)
 
     return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def window_words(windows: DataFrame) -> DataFrame:
+    """(word): the different words of all windows."""
+    return (windows.select(F.explode(F.split(F.col("window").cast("string"), " ")).alias("word"))
+            .select(F.col("word").cast("binary").alias("word")).distinct())
+
+
 def prefix_index(windows: list[tuple[str, bytes]], often: dict[bytes, int]) -> dict[bytes, list]:
     """For each prefix word: (words before it, words of the window, the window, its items)."""
     items = defaultdict(list)
@@ -133,19 +147,24 @@ def find_benchmark(spark: SparkSession, docs: DataFrame, items: DataFrame, text_
     Passages of items without an id are found too, but name no item.
     Rows and other columns stay as they are, repeated and null ones included;
     a null or empty text has no words and no hits, as has every text when the
-    benchmark has no words.  At most ``block_windows`` windows are held by a
-    task at a time; further blocks are searched after it in the same pass.
+    benchmark has no words.  A task holds about ``block_windows`` windows:
+    where the benchmark has more, the documents with their hits so far are
+    written before the next block is searched.
     """
     limit_batches(spark)
     cut = benchmark_windows(spark, items, item_id, item_text, window)
     blocks = max(1, -(-cut.count() // block_windows))
     result = docs.withColumn(out, F.lit(None).cast(f"struct<{HITS}>"))
+    words = window_words(cut)
+    often = stored(spark, count_words(docs, text_col).join(words, "word", "left_semi"), "word-counts")
     for block in range(blocks):
         part = cut.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
         windows = [(r["item"], bytes(r["window"])) for r in part.collect()]
-        vocabulary = spark.sparkContext.broadcast({word for _, w in windows for word in w.split()})
-        often = {bytes(r["word"]): r["n"] for r in count_words(docs, text_col, vocabulary).collect()} if windows else {}
-        index = spark.sparkContext.broadcast(prefix_index(windows, often))
+        used = window_words(part)
+        counts = {bytes(r["word"]): r["n"] for r in often.join(used, "word", "left_semi").collect()}
+        index = spark.sparkContext.broadcast(prefix_index(windows, counts))
+        if block:
+            result = stored(spark, result, "benchmark-hits")
         result = result.withColumn(out, add_hits(F.col(text_col), F.col(out), index))
     return result
 

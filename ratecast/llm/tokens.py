@@ -119,15 +119,18 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_json: str, end_id: in
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = 2) -> str:
-    """Write (doc_id, ids) in ascending order of the id to a new folder of ORC files, and return its path.
+    """Write (doc_id, place, ids) in ascending order of the id to a new folder of ORC files, and return its path.
 
-    Null ids come first; repeated ids stay next to each other.
+    Null ids come first; repeated ids stay next to each other.  ``place``
+    rises from row to row over all files: its upper bits number the sorted
+    partitions, its lower 33 bits the rows in one.
     """
     limit_batches(spark)
     path = fresh_dir(spark, "tokens")
     ordered = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    ordered.select("doc_id", token_ids(spark, F.col("_text"), tokenizer_json, end_id).alias("ids")).write.options(
+    placed = ordered.withColumn("place", F.monotonically_increasing_id())
+    placed.select("doc_id", "place", token_ids(spark, F.col("_text"), tokenizer_json, end_id).alias("ids")).write.options(
         **ORC_OPTIONS).orc(path)
     return path
 
@@ -147,14 +150,14 @@ def ids_crc32(ids: Column) -> Column:
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) from written files; ``start`` counts the ids of all documents before.
 
-    Running sums are taken within each file and shifted by the totals of the
-    files before it, whose names follow the order of the ids.
+    Running sums are taken within each sorted partition, in the order in which
+    its rows were written, and shifted by the totals of the partitions before.
     """
     rows = stored(spark, spark.read.orc(path).select(
-        "doc_id", F.col("_metadata.file_name").alias("file"), F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "place", F.shiftright("place", 33).alias("part"), F.size("ids").cast("long").alias("n_tokens"),
         ids_crc32(F.col("ids")).alias("ids_crc32")), "token-index")
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    starts = files.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("shift"))
-    run = Window.partitionBy("file").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.withColumn("upto", F.sum("n_tokens").over(run)).join(starts, "file")
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    starts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("shift"))
+    run = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("upto", F.sum("n_tokens").over(run)).join(starts, "part")
             .select("doc_id", (F.col("shift") + F.col("upto") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"))

@@ -2,7 +2,8 @@
 
 The regression sees hashed character n-grams of the host and the path, so it
 recognises parts of names (``casino``, ``pills``) on hosts it never saw.  It is
-trained on a small table of labelled URLs.
+trained on a small table of labelled URLs.  Kinds of host that this table does
+not have are mostly missed: for these, pass a table of your own.
 """
 
 from __future__ import annotations
@@ -19,31 +20,36 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BUCKETS = 1 << 16
 LENGTHS = (3, 4, 5)
 
-#: URLs made up for training, by whether a text corpus should leave them out.
-UNWANTED = """
-https://casino-royal-win.test/play  https://www.online-casino.test/slots  http://bestcasino.test/bonus/777
-https://free-bets-today.test/odds  https://sportbets.test/live  http://betting-tips.test/free-bets
-https://cheap-pills-online.test/buy  https://pharma-pills.test/viagra  http://pills-discount.test/order
-https://adult-cams.test/live  https://xxx-adult.test/video/12  http://adult-x-dating.test/join
-https://ads-tracker.test/click?id=9  http://track.ads-server.test/pixel  https://adtrack.test/ads/banner
-https://spam-links.test/seo  https://linkfarm-seo.test/links  http://spamfarm.test/page/1
-https://poker-win-cash.test/jackpot  https://payday-loans-fast.test/apply  http://replica-watches-cheap.test/shop
-https://porn-tube.test/watch/88  https://sex-chat-free.test/room  https://win-iphone-prize.test/claim
-https://www.casino-slots.test/en/12  https://m.sport-bets.test/de/804?page=2  http://blog.free-bets-club.test/fr/7.html
-https://m.adult-videos.test/es/33  http://www.diet-pills.test/en/561/  https://blog.spam-offers.test/de/19#top
-https://www.win-casino.test/fr/230  https://ads-click.test/en/48  http://link-farm.test/es/902  http://xxx-cams.test/en/3
-""".split()
+#: Words that are typical for hosts of kinds that a text corpus should leave out.
+UNWANTED = {
+    "gambling": "casino roulette poker jackpot slots betting bets bingo lottery blackjack wager gambling",
+    "adult": "porn adult sexchat xxx escort webcam nude erotic milf fetish swingers hookup",
+    "medicines": "viagra pharmacy pills steroids slimming cialis painkillers prescription tablets xanax botox weightloss",
+    "adverts": "adserver ads tracker tracking popunder clicks affiliate banner adnetwork sponsored pixel retarget",
+    "spam": "spam seo backlinks linkfarm bulkmail contentfarm doorway followers spinner traffic autoblog keywords",
+    "money": "payday loans replica cryptodoubler getrich prizes giveaway luxuryoutlet forex phonewinner cashback investnow",
+}
+#: Words of ordinary hosts.
 WANTED = """
-https://www.daily-news.test/en/2021/03/story  https://blog.gardening.test/de/roses  http://library.city.test/catalog/12
-https://en.encyclopedia.test/wiki/River  https://docs.software.test/guide/install.html  https://m.weather.test/fr/paris
-https://www.university.test/research/papers  http://museum.test/en/exhibitions/4  https://recipes.kitchen.test/bread?page=2
-https://forum.bicycles.test/thread/812  https://www.hospital.test/patients/info  https://science.journal.test/es/articulo/77
-https://travel.stories.test/en/norway  http://www.school.test/de/termine  https://history.archive.test/fr/1848
-https://blog.writer.test/en/530/  https://www.theatre.test/programme  https://music.review.test/en/album/31.html
-https://open-data.test/tables/population  http://parliament.test/debates/2019  https://www.chess.test/en/openings
-https://birds.nature.test/en/heron  https://astronomy.test/fr/mars#top  https://www.bookshop.test/authors/t
-https://threads.weaving.test/en/loom  https://other.things.test/de/11  https://shared.notes.test/en/42?utm_source=feed
+news gardening library encyclopedia software weather university museum recipes bicycles hospital science travel school history writer
+music population parliament chess birds astronomy books knitting hiking railways philosophy carpenter orchestra languages essex
+downloads alphabet winter ecology freedom bakery rivers clock harbour teachers roads physics poetry village cinema letters farmers
+mountain painting grammar kitchen archive forest engineer climate football genealogy
 """.split()
+#: Words that stand beside either kind, and paths, so that neither speaks for a verdict.
+BESIDE = "online my best city world daily club center green star top now one home land plus zone point net hub".split()
+PATHS = "en/530 de/12 fr/8.html es/77/ order play/12 en/4#top live/9 de/6?page=2 gallery".split()
+
+
+def training_urls(without: str | None = None) -> list[tuple[str, int]]:
+    """(url, label) of URLs made up from the words, label 1 for unwanted ones; one kind can be left out."""
+    words = [(w, 1) for kind, text in UNWANTED.items() if kind != without for w in text.split()] + [(w, 0) for w in WANTED]
+    out = []
+    for k, (word, label) in enumerate(words):
+        near = [BESIDE[(7 * k + 3 * j) % len(BESIDE)] for j in range(4)]
+        for j, host in enumerate((word, f"www.{word}{near[0]}", f"{near[1]}-{word}", f"m.{word}-{near[2]}", f"blog.{near[3]}{word}")):
+            out.append((f"https://{host}.test/{PATHS[(3 * k + j) % len(PATHS)]}", label))
+    return out
 
 
 def host_of(url: Column) -> Column:
@@ -81,25 +87,28 @@ def split_url(url: str) -> tuple[str, str]:
     return host.lower(), "/" + path
 
 
-def fit_url_filter(labelled: list[tuple[str, int]], ridge: float = 0.001, steps: int = 1500) -> tuple[np.ndarray, float]:
-    """Weights per bucket and intercept of a ridge logistic regression, by gradient steps on the labelled URLs."""
+def fit_url_filter(labelled: list[tuple[str, int]], ridge: float = 0.01, steps: int = 1500, share: float = 0.1) -> tuple[np.ndarray, float]:
+    """Weights per bucket and intercept of a ridge logistic regression, by gradient steps on the labelled URLs.
+
+    ``share`` is the share of unwanted URLs to expect where the filter is used; the training table has many more.
+    """
     rows = [ngram_buckets(*split_url(url)) for url, _ in labelled]
+    grams, sizes = np.concatenate(rows), np.array([len(r) for r in rows])
+    row, scale = np.repeat(np.arange(len(rows)), sizes), 1 / np.sqrt(sizes)
     label = np.array([y for _, y in labelled], dtype=float)
     weights, intercept = np.zeros(BUCKETS), 0.0
     for _ in range(steps):
-        score = np.array([weights[r].sum() / np.sqrt(max(1, len(r))) for r in rows]) + intercept
+        score = np.bincount(row, weights[grams], len(rows)) * scale + intercept
         gap = (label - 1 / (1 + np.exp(-score))) / len(rows)
-        change = np.zeros(BUCKETS)
-        for r, g in zip(rows, gap):
-            np.add.at(change, r, g / np.sqrt(max(1, len(r))))
-        weights += 5 * (change - ridge / len(rows) * weights)
-        intercept += 5 * gap.sum()
-    return weights, float(intercept)
+        weights += 30 * (np.bincount(grams, (gap * scale)[row], BUCKETS) - ridge / len(rows) * weights)
+        intercept += gap.sum()
+    trained = (label.sum() + 1) / (len(label) + 2)
+    return weights, float(intercept + np.log(share / (1 - share)) - np.log(trained / (1 - trained)))
 
 
 def unwanted(host: Column, path: Column, labelled: list[tuple[str, int]] | None = None) -> Column:
     """Probability that a URL is unwanted; an empty one has that of the intercept."""
-    weights, intercept = fit_url_filter(labelled or [(u, 1) for u in UNWANTED] + [(u, 0) for u in WANTED])
+    weights, intercept = fit_url_filter(labelled or training_urls())
     weights = weights.astype(np.float32)
 
     @F.arrow_udf("double")

@@ -80,3 +80,16 @@ def test_token_files_round_trip(spark, odd_docs):
         ids = written[r["doc_id"]]
         assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
         start += len(ids)
+
+
+def test_repeated_ids_start_where_they_lie_in_the_files(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.createDataFrame([(k // 6, "word " * (1 + 7 * k % 5)) for k in range(60)], "doc_id long, text string").repartition(7)
+    folder = tokens.write_tokens(spark, docs, definition)
+    start, want = 0, []
+    for r in spark.read.orc(folder).orderBy("place").collect():
+        want.append((r["doc_id"], start, len(r["ids"])))
+        start += len(r["ids"])
+    assert sorted(r["doc_id"] for r in docs.collect()) == [doc_id for doc_id, _, _ in want]
+    assert sorted(tuple(r)[:3] for r in tokens.token_index(spark, folder).collect()) == sorted(want)

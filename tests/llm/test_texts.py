@@ -92,6 +92,18 @@ def test_url_rules_and_model(spark):
     assert score[0] > 0.5 > max(score[1:])
 
 
+def test_url_model_on_new_hosts_of_known_words():
+    table = urls.training_urls()
+    found = flagged = 0
+    for fold in range(5):
+        weights, intercept = urls.fit_url_filter([row for k, row in enumerate(table) if k % 5 != fold])
+        for url, label in table[fold::5]:
+            grams = urls.ngram_buckets(*urls.split_url(url))
+            blocked = weights[grams].sum() / len(grams) ** 0.5 + intercept >= 0
+            found, flagged = found + (blocked and label), flagged + (blocked and not label)
+    assert found > 0.65 * sum(label for _, label in table) and flagged < 0.02 * len(table)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><div class="cookie-notice">We use cookies</div>
     <nav><ul><li><a href=/>Home</a></li></ul></nav><article><header><h1>A &amp; B</h1></header><p>First   long paragraph of
