@@ -53,21 +53,36 @@ def recommend(ratings: DataFrame, open_ids: DataFrame, pairs: DataFrame, top: in
     mean = scalar(ratings.agg(F.avg("stars").alias("mean")), "mean")
     b, a = offsets(ratings, mean)
     offered = b.join(open_ids.select("business_id").distinct(), "business_id", "left_semi")
-    rest = ratings.join(b, "business_id").join(a, "user_id").select(
-        "user_id", "business_id", (F.col("stars") - mean - F.col("a") - F.col("b")).alias("rest"))
-    taste = (rest.join(nearest(pairs, neighbors), "business_id").groupBy("user_id", F.col("candidate").alias("business_id"))
-             .agg((F.sum(F.col("w") * F.col("rest")) / (F.sum("w") + 1)).alias("taste")))
-    own = taste.select("*", F.lit(False).alias("rated")).unionByName(
-        ratings.select("user_id", "business_id", F.lit(0.0).alias("taste"), F.lit(True).alias("rated")))
-    # The common ranking, and how far down each user has to look.
+    # The common ranking.  A business's place in it stands for its id until the end.
     ranked = encode_ids(offered.select(F.lit("business").alias("kind"), F.struct((-F.col("b")).alias("down"), "business_id").alias("id"))).select(
-        F.col("idx").alias("place"), "id.business_id")
-    depth = own.groupBy("user_id").agg((F.count(F.lit(1)) + top).alias("depth"))
-    common = (depth.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("depth") - 1)).alias("place"))
-              .join(ranked, "place").select("user_id", "business_id", F.lit(0.0).alias("taste"), F.lit(False).alias("rated")))
-    candidates = (own.unionByName(common).groupBy("user_id", "business_id").agg(F.sum("taste").alias("taste"), F.bool_or("rated").alias("rated"))
-                  .where(~F.col("rated")).join(offered, "business_id").join(a, "user_id"))
-    scored = candidates.select("user_id", "business_id", (mean + F.col("a") + F.col("b") + F.col("taste")).alias("score"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id")
-    return (scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
+        F.col("idx").alias("place"), "id.business_id", (-F.col("id.down")).alias("b"))
+    # What a rating speaks to: the similar businesses, and the rated one itself, which has no w.
+    itself = ranked.select("business_id", F.struct("place", "b", F.lit(None).cast("double").alias("w")).alias("to"))
+    similar = nearest(pairs, neighbors).join(ranked.withColumnRenamed("business_id", "candidate"), "candidate").select(
+        "business_id", F.struct("place", "b", "w").alias("to"))
+    reach = similar.unionByName(itself).groupBy("business_id").agg(F.collect_list("to").alias("reach"))
+    # Ratings go to their users with this list as it is; it is unfolded only there, so its rows are never shuffled.
+    rest = (ratings.join(b.join(reach, "business_id"), "business_id")
+            .select("user_id", (F.col("stars") - mean - F.col("b")).alias("rest"), "reach").repartition("user_id")
+            .join(a, "user_id").select("user_id", "a", (F.col("rest") - F.col("a")).alias("rest"), F.explode("reach").alias("to")))
+    own = rest.groupBy("user_id", "a", "to.place", "to.b").agg(
+        (F.coalesce(F.sum(F.col("to.w") * F.col("rest")) / (F.sum("to.w") + 1), F.lit(0.0))).alias("taste"),
+        F.bool_or(F.col("to.w").isNull()).alias("rated"))
+    # Of these, the best ones, and those that stand before the user's first ``top`` other places of the common ranking.
+    user = Window.partitionBy("user_id")
+    score = F.when(~F.col("rated"), mean + F.col("a") + F.col("b") + F.col("taste"))
+    own = own.select("user_id", "place", score.alias("score")).withColumns({
+        "before": F.row_number().over(user.orderBy("place")) - 1, "at": F.rank().over(user.orderBy(F.desc_nulls_last("score")))})
+    ahead, best = F.col("place") - F.col("before") < top, (F.col("at") <= top) & F.col("score").isNotNull()
+    kept = own.where(ahead | best).groupBy("user_id").agg(
+        F.collect_list(F.when(ahead, F.col("place"))).alias("ahead"), F.collect_list(F.when(best, F.struct("place", "score"))).alias("best"))
+    places = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.size("ahead"), F.lit(0)).cast("bigint") + (top - 1))
+    others = F.transform(F.array_except(places, F.coalesce("ahead", F.array().cast("array<bigint>"))),
+                         lambda p: F.struct(p.alias("place"), F.lit(None).cast("double").alias("score")))
+    chosen = a.join(kept, "user_id", "left").select(
+        "user_id", "a", F.inline(F.concat(F.coalesce("best", F.array().cast("array<struct<place:bigint,score:double>>")), others)))
+    scored = chosen.join(ranked, "place").select(
+        "user_id", "business_id", F.coalesce("score", mean + F.col("a") + F.col("b")).alias("score"))
+    order = user.orderBy(F.desc("score"), "business_id")
+    return (scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
             .select("user_id", "rank", "business_id", clamp(F.col("score")).alias("prediction")))

@@ -34,3 +34,14 @@ def test_running_weights_join_the_ratings_with_themselves_once(spark, sf0001):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
     predicted = _plan(q.item_cf_prefix(spark, sf0001))
     assert "running-weights" in predicted and "pair-rows" not in predicted
+
+
+def test_recommendations_unfold_similar_businesses_after_the_shuffle(spark, sf0001):
+    from ratecast.operators import recommend
+    from ratecast.plans.tables import Tables
+
+    t = Tables(spark, sf0001)
+    plan = _plan(recommend.recommend(t.ratings(), t.business().select("business_id"), t.similarity()))
+    # Parents stand above their inputs.
+    assert plan.index("Generate explode(reach") < plan.index("REPARTITION_BY_COL")
+    assert plan.count("Generate explode(reach") == 1
