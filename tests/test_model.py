@@ -1,8 +1,11 @@
 """Boosted trees learn a planted signal, split like brute force, and a stopped fit resumes."""
 
 import itertools
+import pickle
 
+import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from ratecast.operators import boosting, model
@@ -124,3 +127,23 @@ def test_fit_does_not_depend_on_partitioning(spark):
         m = model.fit_boosted_trees(spark, df.repartition(parts, "x2"), ["x1", "x2"], settings=s, name="parts", version=f"in-{parts}")
         got.append(sorted(map(tuple, model.predict(m, df).collect())))
     assert got[0] == got[1]
+
+
+def test_only_splits_reach_the_driver(spark, monkeypatch):
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        out = collect(rdd)
+        sizes.append(len(pickle.dumps(out)))
+        return out
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    s = model.TreeSettings(trees=10, depth=3)
+    model.fit_boosted_trees(spark, _planted(spark, 400), ["x1", "x2"], settings=s, name="small-results")
+    assert sizes and max(sizes) < 12_000
+
+
+def test_blocks_hold_many_batches():
+    batch = pa.RecordBatch.from_pydict({"x": [0.5, None, 2.0], "_label": [1.0, 2.0, 5.0], "_draw": [1, 2, 3], "_fold": [0, 0, 1]})
+    blocks = [b.to_pylist()[0] for b in boosting.to_blocks(iter([batch] * 4), ["x"], {"x": [1.0]})]
+    assert len(blocks) == 1 and list(blocks[0]["bins"]) == [0, 0, 1] * 4 and list(blocks[0]["fold"]) == [0, 0, 1] * 4
