@@ -45,3 +45,14 @@ def test_recommendations_unfold_similar_businesses_after_the_shuffle(spark, sf00
     # Parents stand above their inputs.
     assert plan.index("Generate explode(reach") < plan.index("REPARTITION_BY_COL")
     assert plan.count("Generate explode(reach") == 1
+
+
+def test_co_ratings_of_most_pairs_are_shuffled_once(spark, sf0001):
+    from ratecast.operators import similarity
+    from ratecast.plans.tables import Tables
+
+    lines = _plan(similarity.prefix_pearson(Tables(spark, sf0001).ratings())).split("\n")
+    union = next(k for k, line in enumerate(lines) if line.strip(" :+-") == "Union")
+    at = lines[union].index("Union")
+    second = next(k for k in range(union + 1, len(lines)) if lines[k][at:at + 2] == "+-")
+    assert sum("Exchange hashpartitioning(lo" in line for line in lines[union:second]) == 1
