@@ -67,6 +67,22 @@ def test_updated_similarities_equal_a_full_rebuild(spark):
         assert got[pair]["n_corated"] == r["n_corated"] and got[pair]["weight"] == pytest.approx(r["weight"], abs=1e-12)
 
 
+def test_a_delivery_writes_only_changed_pairs_until_they_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(similarity_store, "MERGE_AFTER", 1)
+    stored, store = made_up_ratings(1), tempfile.mkdtemp(prefix="ratecast-store-")
+    similarity_store.create(spark, store, spark.createDataFrame(rows(stored), RATINGS))
+    sizes = []
+    for k in range(3):
+        new = {("u1", f"new{k}"): 4.0}
+        stored |= new
+        assert similarity_store.deliver(spark, store, spark.createDataFrame(rows(new), RATINGS))
+        state = similarity_store._latest(spark, store)
+        sizes.append((len(state["moments"]), spark.read.parquet(state["moments"][-1]).count()))
+    every = similarity.pair_moments(spark.createDataFrame(rows(stored), RATINGS)).count()
+    assert [n for n, _ in sizes] == [2, 1, 2] and sizes[0][1] < every / 2 and sizes[2][1] < every / 2
+    assert similarity_store.similarities(spark, store).count() == every
+
+
 def test_backtest_years_equal_predictions_from_scratch(spark):
     reviews = made_up_reviews(5)
     df = valid_reviews(spark.createDataFrame(reviews, REVIEWS))
