@@ -32,6 +32,8 @@ def test_running_weights_join_the_ratings_with_themselves_once(spark, sf0001):
     ratings = Tables(spark, sf0001).ratings()
     rows = similarity.pair_rows(ratings)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+    # Long folder names would be cut off in the plan.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     predicted = _plan(q.item_cf_prefix(spark, sf0001))
     assert "running-weights" in predicted and "pair-rows" not in predicted
 
