@@ -1,7 +1,9 @@
 """Score a stream of requests with item-CF against batch training ratings.
 
 The training ratings are read once as a batch and written as a table, and
-the canonical similarity table is computed once from them and written too.
+the canonical similarity table is computed once from them and written too,
+in buckets of users and of pairs: micro-batches look up both without
+shuffling them.
 Each micro-batch of requests is trimmed, de-duplicated, stripped of the
 requests already answered (an anti-join with the stored answers), scored
 with the same CF rules as the batch predictor, and committed once.  A
@@ -15,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import cf, similarity
-from ratecast.operators.model import persist_table
+from ratecast.operators.model import fingerprint, write_by_key
+from ratecast.session import stable_dir
 from ratecast.sources import ratings as rr
 from ratecast.sources import schemas
 from ratecast.streaming.reviews import _run, commit_batch, committed
@@ -32,8 +35,9 @@ def request_stream(spark: SparkSession, source: str, files_per_batch: int = 1, f
 def score_requests(spark: SparkSession, ratings: DataFrame, source: str, table: str, checkpoint: str,
                    files_per_batch: int = 1) -> DataFrame:
     """Answer each distinct request once; returns every stored answer."""
-    stored_ratings = persist_table(spark, ratings, "stream-ratings")
-    pairs = persist_table(spark, similarity.corated_pearson(stored_ratings), "stream-pairs")
+    version = fingerprint(ratings)
+    stored_ratings = write_by_key(spark, ratings.repartition("user_id"), stable_dir(spark, "tables", f"stream-ratings-{version}"), ["user_id"])
+    pairs = write_by_key(spark, similarity.corated_pearson(stored_ratings), stable_dir(spark, "tables", f"stream-pairs-{version}"), ["lo", "hi"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = rr.requests(batch)

@@ -58,3 +58,14 @@ def test_co_ratings_of_most_pairs_are_shuffled_once(spark, sf0001):
     at = lines[union].index("Union")
     second = next(k for k in range(union + 1, len(lines)) if lines[k][at:at + 2] == "+-")
     assert sum("Exchange hashpartitioning(lo" in line for line in lines[union:second]) == 1
+
+
+def test_a_table_stored_by_key_is_opened_again_and_grouped_without_a_shuffle(spark, tmp_path):
+    from ratecast.operators.model import write_by_key
+
+    rows = spark.createDataFrame([(f"a{k % 7}", f"b{k % 3}", k) for k in range(50)], "lo string, hi string, v int")
+    first = write_by_key(spark, rows, f"file://{tmp_path}/pairs", ["lo", "hi"])
+    again = write_by_key(spark, rows.where("v < 0"), f"file://{tmp_path}/pairs", ["lo", "hi"])
+    assert sorted(first.collect()) == sorted(again.collect()) == sorted(rows.collect())
+    assert "Exchange" not in _plan(again.groupBy("lo", "hi").count())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("ratecast_")]
