@@ -60,6 +60,34 @@ def test_co_ratings_of_most_pairs_are_shuffled_once(spark, sf0001):
     assert sum("Exchange hashpartitioning(lo" in line for line in lines[union:second]) == 1
 
 
+def _shuffles_above(plan: str, text: str) -> list[int]:
+    """For each scan of a table, the number of shuffles between it and the join that it feeds."""
+    lines, found = plan.split("\n"), []
+    for k, line in enumerate(lines):
+        if "Scan parquet" in line and text in line:
+            depth, shuffles = len(line) - len(line.lstrip(" :+-")), 0
+            for above in reversed(lines[:k]):
+                at = len(above) - len(above.lstrip(" :+-"))
+                if at < depth:
+                    if "Join" in above:
+                        break
+                    depth, shuffles = at, shuffles + ("Exchange" in above)
+            found.append(shuffles)
+    return found
+
+
+def test_requests_look_up_stored_pairs_once_and_without_a_shuffle(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Tables of a real size are not broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        assert _shuffles_above(_plan(q.item_cf_predict(spark, sf0001)), "similarity-corated") == [0]
+        assert _shuffles_above(_plan(q.item_cf_prefix(spark, sf0001)), "running-weights") == [0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_table_stored_by_key_is_opened_again_and_grouped_without_a_shuffle(spark, tmp_path):
     from ratecast.operators.model import write_by_key
 
