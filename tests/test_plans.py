@@ -88,6 +88,12 @@ def test_requests_look_up_stored_pairs_once_and_without_a_shuffle(spark, sf0001)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_running_weights_tell_the_number_of_co_raters(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = _plan(q.item_cf_prefix(spark, sf0001))
+    assert "running-weights" in plan and "similarity-corated" not in plan
+
+
 def test_a_table_stored_by_key_is_opened_again_and_grouped_without_a_shuffle(spark, tmp_path):
     from ratecast.operators.model import write_by_key
 
