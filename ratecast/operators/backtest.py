@@ -1,16 +1,19 @@
 """Backtest of item-CF over time: each year's reviews are predicted from earlier reviews only.
 
-Years build on each other: the ratings known at a year's start are those of
-the year before, brought up to date with its reviews, and so are the pair sums
-behind the similarities.
+The reviews are stored once in buckets of users, and what each year changes in
+the pair sums behind the similarities once in buckets of pairs.  The ratings
+and sums known at a year's start are then the rows of earlier years, folded
+where they lie: nothing is shuffled or written anew for each year but the
+year's own requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecast.operators import cf, similarity
+from ratecast.operators.model import write_by_key
 from ratecast.session import fresh_dir
 from ratecast.sources.ratings import refresh_ratings
 
@@ -18,29 +21,26 @@ KEYS = ["user_id", "business_id"]
 REPORT = "year bigint, known bigint, reviews bigint, cold bigint, neighbors bigint, rmse double, baseline_rmse double"
 
 
+def rating_spans(reviews: DataFrame) -> DataFrame:
+    """(user_id, business_id, stars, since, until): each pair's latest review of a year, and the year of its next one (null if none)."""
+    latest = reviews.groupBy(*KEYS, "year").agg(F.max(F.struct("date", "review_id", "stars")).alias("latest"))
+    following = F.lead("year").over(Window.partitionBy(*KEYS).orderBy("year"))
+    return latest.select(*KEYS, "latest.stars", F.col("year").alias("since"), following.alias("until"))
+
+
 def yearly_backtest(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     """One row for each year with reviews in it and before it; ``reviews`` are valid reviews."""
     folder = fresh_dir(spark, "backtest")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    reviews = kept(reviews.withColumn("year", F.year("date")), "reviews")
+    dated = reviews.withColumn("year", F.year("date")).repartition("user_id")
+    reviews = write_by_key(spark, dated, f"{folder}/reviews", ["user_id"])
+    changes = write_by_key(spark, similarity.yearly_moment_changes(rating_spans(reviews)), f"{folder}/pair-changes", ["lo", "hi"])
     years = sorted(r["year"] for r in reviews.select("year").distinct().collect())
-    known = moments = None
+    unrated = reviews.where(F.lit(False)).select(*KEYS, "stars")
     report = []
-    for past, year in zip(years, years[1:]):
-        written = reviews.where(F.col("year") == past)
-        if known is None:
-            known = kept(refresh_ratings(spark.createDataFrame([], "user_id string, business_id string, stars double"), written), f"known-{year}")
-            moments = kept(similarity.pair_moments(known), f"moments-{year}")
-        else:
-            before, known = known, kept(refresh_ratings(known, written), f"known-{year}")
-            new = known.join(written.select(*KEYS).distinct(), KEYS, "left_semi")
-            moments = kept(similarity.update_moments(moments, before, known, new), f"moments-{year}")
-        now = reviews.where(F.col("year") == year)
-        ratings = known.select(*KEYS, "stars")
+    for year in years[1:]:
+        now, before = reviews.where(F.col("year") == year), F.col("year") < year
+        ratings = refresh_ratings(unrated, reviews.where(before)).select(*KEYS, "stars")
+        moments = similarity.add_moments(changes.where(before))
         predicted = cf.predict_item_cf(ratings, now.select(*KEYS).distinct(), pairs=similarity.pearson_from_moments(moments))
         base = ratings.agg(F.count(F.lit(1)).alias("n"), F.avg("stars").alias("mean")).first()
         row = now.select(*KEYS, "stars").join(predicted, KEYS).agg(

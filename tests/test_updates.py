@@ -104,6 +104,18 @@ def test_backtest_years_equal_predictions_from_scratch(spark):
     assert [tuple(r) for r in earlier] == [tuple(got[y]) for y in (2016, 2017)]
 
 
+def test_backtest_stores_reviews_and_pair_changes_once_for_all_years(spark, tmp_path, monkeypatch):
+    reviews = made_up_reviews(6)
+    monkeypatch.setattr(backtest, "fresh_dir", lambda spark, kind: f"file://{tmp_path}/{kind}")
+    backtest.yearly_backtest(spark, valid_reviews(spark.createDataFrame(reviews, REVIEWS))).collect()
+    stored = {name: spark.read.parquet(f"file://{tmp_path}/backtest/{name}/attempt-*") for name in os.listdir(tmp_path / "backtest")}
+    assert sorted(stored) == ["pair-changes", "reviews"]
+    assert stored["reviews"].count() == len(set(reviews))
+    known = refresh_ratings(spark.createDataFrame([], RATINGS), valid_reviews(spark.createDataFrame(reviews, REVIEWS)).where("date < '2018-01-01'"))
+    sums = similarity.add_moments(stored["pair-changes"].where("year < 2018"))
+    assert sorted(sums.collect()) == sorted(similarity.pair_moments(known).select(sums.columns).collect())
+
+
 def test_recommendations_equal_scoring_every_business(spark):
     ratings = made_up_ratings(7, users=25, businesses=40, n=400)
     df = spark.createDataFrame(rows(ratings), RATINGS)
