@@ -3,6 +3,7 @@
 import itertools
 import pickle
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import RDD
@@ -147,3 +148,19 @@ def test_blocks_hold_many_batches():
     batch = pa.RecordBatch.from_pydict({"x": [0.5, None, 2.0], "_label": [1.0, 2.0, 5.0], "_draw": [1, 2, 3], "_fold": [0, 0, 1]})
     blocks = [b.to_pylist()[0] for b in boosting.to_blocks(iter([batch] * 4), ["x"], {"x": [1.0]})]
     assert len(blocks) == 1 and list(blocks[0]["bins"]) == [0, 0, 1] * 4 and list(blocks[0]["fold"]) == [0, 0, 1] * 4
+
+
+def test_features_are_counted_together():
+    # Made-up bins, nodes and residuals.
+    draw = np.random.default_rng(1)
+    sizes, n, nodes = [64, 2, 9, 57, 64, 6], 90_000, 3
+    bins = np.stack([draw.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    rows = np.flatnonzero(draw.random(n) < 0.7)
+    node, residual = draw.integers(0, nodes, len(rows)), draw.integers(-1 << 22, 1 << 22, len(rows)).astype(np.int32)
+    columns = boosting.combined(bins)
+    assert len(columns) == 3
+    sums = boosting.bin_sums(columns, rows, node, nodes, residual)
+    for f in range(len(sizes)):
+        plain = np.zeros((nodes, boosting.BINS, 2), np.int64)
+        np.add.at(plain, (node, bins[f, rows]), np.stack([np.ones_like(residual), residual], 1))
+        assert (sums[:, f] == plain).all()
