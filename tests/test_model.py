@@ -164,3 +164,15 @@ def test_features_are_counted_together():
         plain = np.zeros((nodes, boosting.BINS, 2), np.int64)
         np.add.at(plain, (node, bins[f, rows]), np.stack([np.ones_like(residual), residual], 1))
         assert (sums[:, f] == plain).all()
+
+
+def test_trees_scored_together_equal_trees_scored_alone(monkeypatch):
+    # Made-up trees and bins; some nodes are not split.
+    draw = np.random.default_rng(2)
+    bins = draw.integers(0, boosting.BINS, (4, 1003)).astype(np.uint8)
+    trees = [boosting.Tree(draw.integers(0, 4, 7), draw.choice([5, 30, boosting.BINS], 7), draw.integers(-99, 99, 8)) for _ in range(23)]
+    alone = sum(t.leaf[boosting.place(bins, t, 3)] for t in trees)
+    model_ = model.BoostedTrees(list("abcd"), {f: [k + 0.5 for k in range(63)] for f in "abcd"}, 7, trees)
+    # Rows are not placed tree by tree.
+    monkeypatch.delattr(boosting, "place")
+    assert (model_.values(bins.T.astype(float)) == (7 + alone) * boosting.UNIT).all()
